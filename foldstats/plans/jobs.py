@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldstats import layout
 from foldstats.operators import hits as hit_ops
-from foldstats.operators import listing, outputs, reports, runs, summaries
+from foldstats.operators import listing, outputs, reports, runs, search, summaries
 from foldstats.session import configure
 from foldstats.sources import tables as t
 
@@ -346,3 +346,50 @@ def report_vs_hits_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report means against means from current hits."""
     s = Store(spark, tables_dir)
     return reports.report_vs_hits_drift(s.report_means(), s.means())
+
+
+# Embedding search
+
+
+def _domains(s: Store) -> DataFrame:
+    return s.read(
+        t.DOMAIN_EMBEDDINGS, "query_id", "dataset", "structure_id", "domain_no", "plddt", "embedding"
+    )
+
+
+def _library(s: Store) -> DataFrame:
+    return s.read(t.LIBRARY_DOMAINS, "target_id", "cath_id", "embedding")
+
+
+def invalid_query_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Query domains whose embedding cannot be searched."""
+    return search.invalid_query_embeddings(_domains(Store(spark, tables_dir)))
+
+
+def search_library(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact three nearest library domains of every valid query domain."""
+    s = Store(spark, tables_dir)
+    return search.search_library(_domains(s), _library(s), k=3)
+
+
+def approx_nearest_library(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate three nearest library domains through an inverted-file index."""
+    s = Store(spark, tables_dir)
+    return search.approx_nearest_library(_domains(s), _library(s), k=3)
+
+
+def embedding_annotation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Structures annotated by the nearest library class of each domain."""
+    s = Store(spark, tables_dir)
+    return search.embedding_annotation(_domains(s), _library(s))
+
+
+def embedding_vs_tool_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of embedding classes with the search tool's classes per dataset."""
+    s = Store(spark, tables_dir)
+    return search.embedding_vs_tool_agreement(search.embedding_annotation(_domains(s), _library(s)), s.hits())
+
+
+def library_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Library entries with exactly equal vectors."""
+    return search.library_duplicate_vectors(_library(Store(spark, tables_dir)))

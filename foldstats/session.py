@@ -30,9 +30,18 @@ def build_session(master: str | None = None, app_name: str = "foldstats", **conf
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the job settings to an existing session."""
+    """Apply the job settings to an existing session.
+
+    Also ships this package's Python functions with the tasks that call them
+    (pickled by value), so Arrow-batched steps run on executors where the
+    package is not installed.
+    """
+    import foldstats
+    from pyspark import cloudpickle
+
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    cloudpickle.register_pickle_by_value(foldstats)
     return spark
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldstats import layout
 from foldstats.operators import hits as hit_ops
-from foldstats.operators import listing, outputs, reports, runs, search, summaries
+from foldstats.operators import cif, listing, outputs, reports, runs, search, summaries
 from foldstats.session import configure
 from foldstats.sources import tables as t
 
@@ -393,3 +393,25 @@ def embedding_vs_tool_agreement(spark: SparkSession, tables_dir: str) -> DataFra
 def library_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Library entries with exactly equal vectors."""
     return search.library_duplicate_vectors(_library(Store(spark, tables_dir)))
+
+
+# mmCIF models
+
+
+def _parsed_cif(s: Store) -> DataFrame:
+    return cif.parse_cif_files(s.read(t.CIF_FILES, "path", "dataset", "content"))
+
+
+def cif_atom_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed atom records of every mmCIF file."""
+    return cif.cif_atom_sites(_parsed_cif(Store(spark, tables_dir)))
+
+
+def convert_cif_to_pdb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed-column PDB records of every convertible mmCIF file."""
+    return cif.convert_cif_to_pdb(_parsed_cif(Store(spark, tables_dir)))
+
+
+def cif_conversion_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """mmCIF files that give no PDB records, with the reason."""
+    return cif.cif_conversion_errors(_parsed_cif(Store(spark, tables_dir)))

@@ -105,7 +105,9 @@ def parse_hit_files(files: DataFrame) -> DataFrame:
 
     Adds ``n_lines``, ``has_hits`` (more than the header line), ``hits``
     (``array<struct<line_no, plddt, cath_id, error>>`` for lines 2 onward),
-    ``n_bad``, ``n_good`` and ``first_bad_line``; drops ``content``.  Each
+    ``n_bad``, ``n_good``, ``first_bad_line``, and ``file_hits`` /
+    ``file_plddt_sum`` (hit rows and their pLDDT sum, used when the file is
+    accepted); drops ``content``.  Each
     step rebuilds the line array once, so every line is split and its JSON
     parsed a single time.
     """
@@ -124,6 +126,8 @@ def parse_hit_files(files: DataFrame) -> DataFrame:
         .withColumn("n_bad", F.size(bad).cast("bigint"))
         .withColumn("n_good", (F.size("hits") - F.col("n_bad")).cast("bigint"))
         .withColumn("first_bad_line", F.array_min(F.transform(bad, lambda h: h["line_no"])))
+        .withColumn("file_hits", F.size("hits").cast("bigint"))
+        .withColumn("file_plddt_sum", F.aggregate("hits", F.lit(0.0), lambda acc, h: acc + h["plddt"]))
         .drop("content", "_lines", "_h")
     )
 

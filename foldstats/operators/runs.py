@@ -9,7 +9,7 @@ outcome per taken structure file: ``ok``, ``tool_failed``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldstats import layout
@@ -70,20 +70,28 @@ def annotate_landed_outputs(
     taken: DataFrame,
     latest: DataFrame,
     parsed: DataFrame,
-    means: DataFrame,
     root: str = layout.DEFAULT_ROOT,
 ) -> DataFrame:
     """One outcome per taken structure file, with mean pLDDT and hit count when usable.
 
-    ``latest`` is :func:`latest_tool_attempts`, ``parsed`` the parsed current
-    hit files (one row per current path) and ``means`` the per-structure
-    means.  The first matching status wins: a latest attempt that did not
-    succeed, no output, a header-only output, a rejected output, else ``ok``.
+    ``latest`` is :func:`latest_tool_attempts` and ``parsed`` the parsed
+    current hit files (one row per current path).  The first matching status
+    wins: a latest attempt that did not succeed, no output, a header-only
+    output, a rejected output, else ``ok``.  Structure totals over all
+    current files of a structure are attached to the file rows by one window,
+    so the hit files are parsed once.
     """
-    outcome = latest.select("path", "outcome")
-    landed = parsed.select(
-        F.col("path").alias("output_path"), F.lit(True).alias("_landed"), "has_hits", "n_bad"
+    structure = Window.partitionBy("dataset", "structure_id")
+    accepted = (F.col("n_bad") == 0) & (F.col("file_hits") > 0)
+    n_struct = F.sum(F.when(accepted, F.col("file_hits"))).over(structure)
+    sum_struct = F.sum(F.when(accepted, F.col("file_plddt_sum"))).over(structure)
+    landed = (
+        parsed.select("dataset", "structure_id", "path", "has_hits", "n_bad", "file_hits", "file_plddt_sum")
+        .withColumn("_n", n_struct)
+        .withColumn("_mean", sum_struct / F.col("_n"))
+        .select(F.col("path").alias("output_path"), F.lit(True).alias("_landed"), "has_hits", "n_bad", "_n", "_mean")
     )
+    outcome = latest.select("path", "outcome")
     status = (
         F.when(F.col("outcome").isNotNull() & (F.col("outcome") != "ok"), "tool_failed")
         .when(F.col("_landed").isNull(), "missing_output")
@@ -96,13 +104,12 @@ def annotate_landed_outputs(
         .join(outcome, "path", "left")
         .join(landed, "output_path", "left")
         .withColumn("status", status)
-        .join(means, ["dataset", "structure_id"], "left")
     )
     ok = F.col("status") == "ok"
     return judged.select(
         "dataset", "structure_id", "path", "status",
-        F.when(ok, F.col("n_hits")).alias("n_hits"),
-        F.when(ok, F.col("mean_plddt")).alias("mean_plddt"),
+        F.when(ok, F.col("_n")).cast("bigint").alias("n_hits"),
+        F.when(ok, F.col("_mean")).alias("mean_plddt"),
     )
 
 

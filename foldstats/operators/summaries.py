@@ -33,6 +33,19 @@ def structure_mean_plddt(hits: DataFrame) -> DataFrame:
     )
 
 
+def structure_means_from_files(parsed: DataFrame) -> DataFrame:
+    """Per-structure hit counts and mean pLDDT from parsed hit files.
+
+    Uses each accepted file's hit count and pLDDT sum, so the hit rows are
+    never exploded; equal to :func:`structure_mean_plddt` of the accepted hits.
+    """
+    usable = parsed.filter((F.col("n_bad") == 0) & (F.col("file_hits") > 0))
+    return usable.groupBy("dataset", "structure_id").agg(
+        F.sum("file_hits").cast("bigint").alias("n_hits"),
+        (F.sum("file_plddt_sum") / F.sum("file_hits")).alias("mean_plddt"),
+    )
+
+
 def structure_class_counts(hits: DataFrame) -> DataFrame:
     """Accepted hit rows per structure and class label (no de-duplication)."""
     return hits.groupBy("dataset", "structure_id", "cath_id").agg(
@@ -47,22 +60,21 @@ def collate_hits(means: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def datasets_of(*frames: DataFrame) -> DataFrame:
-    """Distinct dataset names appearing in any of ``frames``."""
-    names = frames[0].select("dataset")
-    for frame in frames[1:]:
-        names = names.unionByName(frame.select("dataset"))
-    return names.distinct()
-
-
 def dataset_class_totals(hits: DataFrame, datasets: DataFrame) -> DataFrame:
     """Accepted hits per dataset and class, with an ``UNASSIGNED`` row always present.
 
-    ``datasets`` lists the datasets that must appear (each gets
-    ``UNASSIGNED`` with 0 when it has no such hit).  Nothing is mapped to
-    ``UNASSIGNED``; labels compare exactly.
+    ``datasets`` lists datasets that must appear even without hits; every
+    dataset gets ``UNASSIGNED`` with 0 when it has no such hit.  Each hit
+    also contributes a zero ``UNASSIGNED`` row for its dataset, which the
+    partial aggregation folds away on the map side, so the datasets of the
+    hits need no second pass.  Nothing is mapped to ``UNASSIGNED``; labels
+    compare exactly.
     """
-    ones = hits.select("dataset", "cath_id", F.lit(1).cast("bigint").alias("n"))
+    pair = F.array(
+        F.struct(F.col("cath_id").alias("cath_id"), F.lit(1).cast("bigint").alias("n")),
+        F.struct(F.lit(UNASSIGNED).alias("cath_id"), F.lit(0).cast("bigint").alias("n")),
+    )
+    ones = hits.select("dataset", F.inline(pair))
     zeros = datasets.select(
         "dataset", F.lit(UNASSIGNED).alias("cath_id"), F.lit(0).cast("bigint").alias("n")
     )
@@ -88,7 +100,10 @@ def _mean_and_spread(values: DataFrame, key: str, value: str, count_name: str) -
 
 
 def dataset_plddt_stats(means: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Per dataset: structures with a mean, mean of the means and their sample deviation."""
+    """Per dataset: structures with a mean, mean of the means and their sample deviation.
+
+    Datasets of ``means`` always appear; ``datasets`` adds those without any.
+    """
     values = means.select("dataset", "mean_plddt").unionByName(
         datasets.select("dataset", F.lit(None).cast("double").alias("mean_plddt"))
     )

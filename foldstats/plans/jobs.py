@@ -65,25 +65,23 @@ class Store:
         return self._memo("hits", lambda: hit_ops.accepted_hits(self.parsed()))
 
     def means(self) -> DataFrame:
-        return self._memo("means", lambda: summaries.structure_mean_plddt(self.hits()))
+        return self._memo("means", lambda: summaries.structure_means_from_files(self.parsed()))
 
     def counts(self) -> DataFrame:
         return self._memo("counts", lambda: summaries.structure_class_counts(self.hits()))
 
-    def hit_datasets(self) -> DataFrame:
-        return summaries.datasets_of(self.structure_files(), self.hits())
+    def listed_datasets(self) -> DataFrame:
+        return self.structure_files().select("dataset").distinct()
 
     def class_totals(self) -> DataFrame:
         return self._memo(
-            "totals", lambda: summaries.dataset_class_totals(self.hits(), self.hit_datasets())
+            "totals", lambda: summaries.dataset_class_totals(self.hits(), self.listed_datasets())
         )
 
     def plddt_stats(self) -> DataFrame:
         return self._memo(
             "stats",
-            lambda: summaries.dataset_plddt_stats(
-                self.means(), summaries.datasets_of(self.structure_files(), self.means())
-            ),
+            lambda: summaries.dataset_plddt_stats(self.means(), self.listed_datasets()),
         )
 
     # run log and outcomes
@@ -99,7 +97,7 @@ class Store:
         return self._memo(
             "status",
             lambda: runs.annotate_landed_outputs(
-                self.taken(), self.latest_attempts(), self.parsed(), self.means(), self.root
+                self.taken(), self.latest_attempts(), self.parsed(), self.root
             ),
         )
 
@@ -254,7 +252,7 @@ def approx_distinct_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def plddt_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structures per dataset and confidence band."""
     s = Store(spark, tables_dir)
-    return summaries.plddt_band_counts(s.means(), summaries.datasets_of(s.structure_files(), s.means()))
+    return summaries.plddt_band_counts(s.means(), s.listed_datasets())
 
 
 # Run log and outcomes

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldstats.functions import text
+from foldstats.functions.rows import explode_where, select_where
 
 SCORE_FIELD = 3
 META_FIELD = 15
@@ -153,17 +154,16 @@ def parse_hit_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_hit_files(parsed: DataFrame) -> DataFrame:
     """Files with at least one bad data line; they contribute nothing."""
-    return parsed.filter(F.col("n_bad") > 0).select(
-        "dataset", "structure_id", "path", "first_bad_line", "n_bad", "n_good"
+    return select_where(
+        parsed, F.col("n_bad") > 0,
+        "dataset", "structure_id", "path", "first_bad_line", "n_bad", "n_good",
     )
 
 
 def accepted_hits(parsed: DataFrame) -> DataFrame:
     """Hit rows of files with no bad line: the central table of the annotation."""
-    return (
-        parsed.filter(F.col("n_bad") == 0)
-        .select("dataset", "structure_id", "path", F.inline("hits"))
-        .select("dataset", "structure_id", "path", "line_no", "plddt", "cath_id")
+    return explode_where(parsed, F.col("n_bad") == 0, "hits", "dataset", "structure_id", "path").select(
+        "dataset", "structure_id", "path", "line_no", "plddt", "cath_id"
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from foldstats import layout
 from foldstats.functions import paths, text
+from foldstats.functions.rows import select_where
 from foldstats.operators.summaries import UNASSIGNED, _mean_and_spread
 
 SUMMARY_DATASETS = ("human", "ecoli")
@@ -33,15 +34,17 @@ def report_texts(report_files: DataFrame, root: str = layout.DEFAULT_ROOT) -> Da
     ).select("dataset", "path", text.split_lines(F.col("content")).alias("lines"))
 
 
-def _readable(reports: DataFrame) -> DataFrame:
-    return reports.filter(F.size("lines") >= 2)
+# Readers skip reports under two lines.  The tests below are applied inside
+# generators rather than filters so that each report's text is split once
+# (see foldstats.functions.rows).
+def _readable() -> Column:
+    return F.size("lines") >= 2
 
 
 def report_file_lines(reports: DataFrame) -> DataFrame:
     """Numbered lines of every report with at least two lines."""
     return (
-        _readable(reports)
-        .select("dataset", "path", F.posexplode("lines").alias("pos", "line"))
+        reports.select("dataset", "path", F.posexplode(F.when(_readable(), F.col("lines"))).alias("pos", "line"))
         .select("dataset", "path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     )
 
@@ -56,13 +59,9 @@ def _head(lines: Column):
 def report_means(reports: DataFrame) -> DataFrame:
     """Structure id and numeric mean pLDDT from line 1 of each readable report."""
     _, report_id, mean_text = _head(F.col("lines"))
-    return (
-        _readable(reports)
-        .filter(text.is_number(mean_text))
-        .select(
-            "dataset", "path", report_id.alias("report_id"),
-            text.to_double(mean_text).alias("mean_plddt"),
-        )
+    return select_where(
+        reports, _readable() & text.is_number(mean_text),
+        "dataset", "path", report_id.alias("report_id"), text.to_double(mean_text).alias("mean_plddt"),
     )
 
 
@@ -94,8 +93,8 @@ def report_counts(reports: DataFrame) -> DataFrame:
         lambda b: F.col("first_bad").isNull() | (b["line_no"] < F.col("first_bad")),
     )
     return (
-        _with_body(_readable(reports))
-        .select("dataset", "path", F.inline(kept))
+        _with_body(reports)
+        .select("dataset", "path", F.inline(F.when(_readable(), kept)))
         .select("dataset", "path", "line_no", "cath_id", "hit_count")
     )
 
@@ -109,14 +108,11 @@ def rejected_reports(reports: DataFrame) -> DataFrame:
         .when(~text.is_number(mean_text), F.lit("bad_mean"))
         .when(F.col("first_bad").isNotNull(), F.lit("bad_body"))
     )
-    return (
-        _with_body(reports)
-        .withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select(
-            "dataset", "path", "reason",
-            F.when(F.col("reason") == "bad_body", F.col("first_bad")).cast("int").alias("bad_line"),
-        )
+    with_reason = _with_body(reports).withColumn("reason", reason)
+    return select_where(
+        with_reason, F.col("reason").isNotNull(),
+        "dataset", "path", "reason",
+        F.when(F.col("reason") == "bad_body", F.col("first_bad")).cast("int").alias("bad_line"),
     )
 
 
@@ -141,11 +137,12 @@ def collate_reports(reports: DataFrame, dataset: str = "human") -> DataFrame:
     body = F.transform(F.slice("lines", 3, F.greatest(F.size("lines") - 2, F.lit(0))), _collate_line)
     stop = F.array_min(F.transform(F.filter(F.col("body"), lambda b: ~b["good"]), lambda b: b["line_no"]))
     kept = F.filter(F.col("body"), lambda b: F.col("_stop").isNull() | (b["line_no"] < F.col("_stop")))
+    heads = select_where(
+        reports.filter(F.col("dataset") == dataset), _readable() & (F.length(first) > 0),
+        "path", report_id.alias("id"), mean_text.alias("mean_plddt"), body.alias("body"),
+    )
     return (
-        _readable(reports.filter(F.col("dataset") == dataset))
-        .filter(F.length(first) > 0)
-        .select("path", report_id.alias("id"), mean_text.alias("mean_plddt"), body.alias("body"))
-        .withColumn("_stop", stop)
+        heads.withColumn("_stop", stop)
         .select("path", "id", "mean_plddt", F.inline(kept))
         .select("path", "line_no", "id", "mean_plddt", "cath_id", "count")
     )

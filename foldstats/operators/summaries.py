@@ -38,11 +38,15 @@ def structure_means_from_files(parsed: DataFrame) -> DataFrame:
 
     Uses each accepted file's hit count and pLDDT sum, so the hit rows are
     never exploded; equal to :func:`structure_mean_plddt` of the accepted hits.
+    Rejected files count through conditional sums rather than a filter, which
+    would be evaluated below the parse and repeat it.
     """
-    usable = parsed.filter((F.col("n_bad") == 0) & (F.col("file_hits") > 0))
-    return usable.groupBy("dataset", "structure_id").agg(
-        F.sum("file_hits").cast("bigint").alias("n_hits"),
-        (F.sum("file_plddt_sum") / F.sum("file_hits")).alias("mean_plddt"),
+    accepted = (F.col("n_bad") == 0) & (F.col("file_hits") > 0)
+    n = F.sum(F.when(accepted, F.col("file_hits")))
+    return (
+        parsed.groupBy("dataset", "structure_id")
+        .agg(n.cast("bigint").alias("n_hits"), (F.sum(F.when(accepted, F.col("file_plddt_sum"))) / n).alias("mean_plddt"))
+        .filter(F.col("n_hits") > 0)
     )
 
 

@@ -124,3 +124,47 @@ SELECT path,
        left(name, length(name) - 11) <> rtrim(name, '_search.tsv') AS differs
 FROM f WHERE ends_with(name, '_search.tsv')
 """
+
+_TAKEN_AND_CURRENT_SQL = """
+WITH taken AS (
+  SELECT dataset, split_part(name, '.', 1) AS structure_id, path, modification_time,
+         '/data/proteomes/' || dataset || '/output/' || split_part(name, '.', 1) || '_search.tsv' AS output_path
+  FROM (SELECT *, CASE WHEN starts_with(path, '/data/proteomes/' || dataset || '/structures/')
+                       THEN substr(path, length('/data/proteomes/' || dataset || '/structures/') + 1) END AS name
+        FROM structure_files)
+  WHERE name IS NOT NULL AND strpos(name, '/') = 0 AND NOT starts_with(name, '.') AND ends_with(name, '.pdb')
+), cur AS (""" + CURRENT_SEARCH_OUTPUTS_SQL + """)
+"""
+
+# DuckDB statement of which taken files have a current output.
+MATCH_OUTPUTS_SQL = _TAKEN_AND_CURRENT_SQL + """
+SELECT t.dataset, t.structure_id, t.path, c.path IS NOT NULL AS has_output
+FROM taken t LEFT JOIN cur c ON c.path = t.output_path
+"""
+
+# DuckDB statement of current outputs no taken file yields.
+ORPHAN_SEARCH_OUTPUTS_SQL = _TAKEN_AND_CURRENT_SQL + """
+SELECT c.dataset, c.structure_id, c.path, c.modification_time FROM cur c
+WHERE NOT EXISTS (SELECT 1 FROM taken t WHERE t.dataset = c.dataset AND t.structure_id = c.structure_id)
+"""
+
+# DuckDB statement of outputs older than their structure file.
+STALE_SEARCH_OUTPUTS_SQL = _TAKEN_AND_CURRENT_SQL + """
+SELECT t.dataset, t.structure_id, t.path AS structure_path, c.path AS output_path,
+       t.modification_time AS structure_time, c.modification_time AS output_time
+FROM taken t JOIN cur c ON c.path = t.output_path
+WHERE c.modification_time < t.modification_time
+"""
+
+# DuckDB statement of the numbered lines of every current hit file.
+HIT_FILE_LINES_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT DISTINCT path, modification_time, content FROM search_files)
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) = 1
+), split AS (
+  SELECT path, CASE WHEN content = '' THEN []::VARCHAR[]
+                    ELSE regexp_split_to_array(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') END AS lines
+  FROM cur
+)
+SELECT path, CAST(generate_subscripts(lines, 1) AS INTEGER) AS line_no, unnest(lines) AS line FROM split
+"""

@@ -17,6 +17,19 @@ JOB_CONF = {
 }
 
 
+# Spark infers a `size(array) > 0` filter below every explode/inline and
+# pushes it through the projections below, substituting their definitions.
+# The jobs explode arrays that come from parsing whole files, so that filter
+# would parse every file a second time; the inference is turned off.
+EXCLUDED_RULES = ["org.apache.spark.sql.catalyst.optimizer.InferFiltersFromGenerate"]
+EXCLUDED_RULES_KEY = "spark.sql.optimizer.excludedRules"
+
+
+def _excluded_rules(current: str | None) -> str:
+    rules = [r for r in (current or "").split(",") if r.strip()]
+    return ",".join(rules + [r for r in EXCLUDED_RULES if r not in rules])
+
+
 def build_session(master: str | None = None, app_name: str = "foldstats", **conf: str) -> SparkSession:
     """Create or get a session with the job settings applied."""
     builder = SparkSession.builder.appName(app_name)
@@ -24,6 +37,7 @@ def build_session(master: str | None = None, app_name: str = "foldstats", **conf
         builder = builder.master(master)
     for key, value in {**JOB_CONF, **conf}.items():
         builder = builder.config(key, value)
+    builder = builder.config(EXCLUDED_RULES_KEY, _excluded_rules(conf.get(EXCLUDED_RULES_KEY)))
     spark = builder.getOrCreate()
     configure(spark)
     return spark
@@ -41,6 +55,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    spark.conf.set(EXCLUDED_RULES_KEY, _excluded_rules(spark.conf.get(EXCLUDED_RULES_KEY, None)))
     cloudpickle.register_pickle_by_value(foldstats)
     return spark
 

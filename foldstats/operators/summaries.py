@@ -134,6 +134,22 @@ def top_classes_per_dataset(totals: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def class_plddt_profile(hits: DataFrame) -> DataFrame:
+    """Per dataset and class: hits, structures, and the mean, lowest and highest pLDDT of its hits.
+
+    Shows which fold classes a proteome's models predict confidently.  A NaN
+    score makes the class mean NaN; Spark orders NaN above every number, so it
+    is also the class maximum.
+    """
+    return hits.groupBy("dataset", "cath_id").agg(
+        F.count("*").alias("hit_count"),
+        F.count_distinct("structure_id").alias("n_structures"),
+        F.avg("plddt").alias("mean_plddt"),
+        F.min("plddt").alias("min_plddt"),
+        F.max("plddt").alias("max_plddt"),
+    )
+
+
 def structures_per_class(counts: DataFrame) -> DataFrame:
     """Per dataset and class: structures carrying it at least once, and its hits."""
     return counts.groupBy("dataset", "cath_id").agg(

@@ -229,6 +229,11 @@ def top_classes_per_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.top_classes_per_dataset(Store(spark, tables_dir).class_totals())
 
 
+def class_plddt_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confidence profile of every class per dataset."""
+    return summaries.class_plddt_profile(Store(spark, tables_dir).hits())
+
+
 def structures_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structures carrying each class, with its hit total."""
     return summaries.structures_per_class(Store(spark, tables_dir).counts())

@@ -148,3 +148,19 @@ def test_embedding_annotation_and_agreement(spark, small_tables):
         expected[key[0]].append((a == b, len(a & b) / len(a | b)))
     got = {r.dataset: (r.compared, r.same, r.mean_jaccard) for r in jobs.embedding_vs_tool_agreement(spark, small_tables).collect()}
     assert_rows(got, {d: (len(v), sum(s for s, _ in v), sum(j for _, j in v) / len(v)) for d, v in expected.items()})
+
+
+def test_class_plddt_profile(spark, tables):
+    scores, structures = defaultdict(list), defaultdict(set)
+    for d, s, _, _, score, label in brute.accepted(tables):
+        scores[(d, label)].append(score)
+        structures[(d, label)].add(s)
+    want = {}
+    for k, v in scores.items():
+        finite = [x for x in v if not math.isnan(x)]
+        mean = sum(v) / len(v)
+        want[k] = (len(v), len(structures[k]), mean,
+                   min(finite) if finite else math.nan, math.nan if len(finite) < len(v) else max(v))
+    got = {(r.dataset, r.cath_id): (r.hit_count, r.n_structures, r.mean_plddt, r.min_plddt, r.max_plddt)
+           for r in jobs.class_plddt_profile(spark, tables).collect()}
+    assert_rows(got, want)

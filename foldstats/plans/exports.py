@@ -60,8 +60,14 @@ def export_collated_reports(spark: SparkSession, tables_dir: str, out_file: str,
 
 
 def export_hit_summaries(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the hit-based exchange files and tables of a store under ``out_dir``."""
+    """Write the hit-based exchange files and tables of a store under ``out_dir``.
+
+    The parsed hit files are checkpointed once (see
+    :meth:`~foldstats.plans.jobs.Store.materialize_parsed`) and every output
+    is derived from them.
+    """
     store = Store(spark, tables_dir)
+    store.materialize_parsed()
     out = out_dir.rstrip("/")
     sinks.write_collated_csv(summaries.collate_hits(store.means(), store.counts()), f"{out}/collated")
     sinks.write_class_summaries(store.class_totals(), out)

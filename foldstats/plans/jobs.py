@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldstats import layout
 from foldstats.operators import hits as hit_ops
 from foldstats.operators import cif, listing, outputs, reports, runs, search, summaries
-from foldstats.session import configure
+from foldstats.session import configure, shared_dir
 from foldstats.sources import tables as t
 
 
@@ -61,6 +61,23 @@ class Store:
     def parsed(self) -> DataFrame:
         return self._memo("parsed", lambda: hit_ops.parse_hit_files(self.current_files()))
 
+    def materialize_parsed(self) -> DataFrame:
+        """Parse the current hit files once into the shared checkpoint folder.
+
+        Jobs that derive several outputs call this first, so the scan,
+        version choice and parse run once and lineage is cut (a lost
+        executor re-reads the checkpoint instead of re-parsing).
+        """
+        folder = shared_dir(self.spark)
+        if not self.spark.sparkContext.getCheckpointDir():
+            self.spark.sparkContext.setCheckpointDir(folder)
+        if "parsed_checkpoint" not in self._cache:
+            self._cache["parsed"] = self.parsed().checkpoint(eager=True)
+            self._cache["parsed_checkpoint"] = self._cache["parsed"]
+            for derived in ("hits", "means", "counts", "totals", "stats", "status"):
+                self._cache.pop(derived, None)
+        return self._cache["parsed"]
+
     def hits(self) -> DataFrame:
         return self._memo("hits", lambda: hit_ops.accepted_hits(self.parsed()))
 

@@ -19,10 +19,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from foldstats.operators import cif, runs, search
 from foldstats.operators import hits as hit_ops
 from foldstats.operators import reports, summaries
-from foldstats.plans.jobs import Store
+from foldstats.plans.jobs import Store, _domains, _library
 from foldstats.sources import sinks
+from foldstats.sources import tables as t
 
 
 def _ordered_classes(totals, count_column: str):
@@ -51,6 +53,8 @@ def export_report_summaries(spark: SparkSession, tables_dir: str, out_dir: str,
         else:
             sinks.append_csv(row, means_file, header)
     written["plddt_means"] = means_file
+    sinks.write_table(reports.rejected_reports(store.reports()), f"{out}/rejected_reports")
+    written["rejected_reports"] = f"{out}/rejected_reports"
     return written
 
 
@@ -59,7 +63,7 @@ def export_collated_reports(spark: SparkSession, tables_dir: str, out_file: str,
     return sinks.write_collated_reports_csv(reports.collate_reports(Store(spark, tables_dir).reports(), dataset), out_file)
 
 
-def export_hit_summaries(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+def export_hit_summaries(spark: SparkSession, tables_dir: str, out_dir: str, reports_base: str | None = None) -> None:
     """Write the hit-based exchange files and tables of a store under ``out_dir``.
 
     The parsed hit files are checkpointed once (see
@@ -70,7 +74,31 @@ def export_hit_summaries(spark: SparkSession, tables_dir: str, out_dir: str) ->
     store.materialize_parsed()
     out = out_dir.rstrip("/")
     sinks.write_collated_csv(summaries.collate_hits(store.means(), store.counts()), f"{out}/collated")
-    sinks.write_class_summaries(store.class_totals(), out)
+    sinks.write_named_class_summaries(store.class_totals(), out)
     sinks.write_csv(store.plddt_stats(), f"{out}/plddt_stats", single_file=True)
     sinks.write_table(store.status(), f"{out}/status", partition_by="dataset")
     sinks.write_table(hit_ops.rejected_hit_files(store.parsed()), f"{out}/rejected_hit_files")
+    sinks.write_table(
+        runs.resume_after_stop(store.status(), store.taken(), store.outputs(), store.root), f"{out}/resume_worklist"
+    )
+    if reports_base is not None:
+        sinks.write_reports(reports.render_reports(store.means(), store.counts(), store.root), reports_base)
+
+
+def export_embedding_search(spark: SparkSession, tables_dir: str, out_dir: str, k: int = 3) -> None:
+    """Write the invalid-query quarantine, the top-``k`` neighbours and the embedding annotation."""
+    store = Store(spark, tables_dir)
+    out = out_dir.rstrip("/")
+    domains, library = _domains(store), _library(store)
+    sinks.write_table(search.invalid_query_embeddings(domains), f"{out}/invalid_query_embeddings")
+    sinks.write_table(search.search_library(domains, library, k=k), f"{out}/nearest_library")
+    sinks.write_table(search.embedding_annotation(domains, library), f"{out}/embedding_annotation")
+
+
+def export_pdb_files(spark: SparkSession, tables_dir: str, base: str) -> None:
+    """Write one PDB text per convertible mmCIF file, beside it with a ``.pdb`` suffix, under ``base``."""
+    parsed = cif.parse_cif_files(Store(spark, tables_dir).read(t.CIF_FILES, "path", "dataset", "content"))
+    texts = cif.pdb_texts(parsed).withColumn(
+        "target", F.regexp_replace("path", "\\.cif$", ".pdb")
+    )
+    sinks.write_text_files(texts, "target", "pdb_text", base)

@@ -68,8 +68,29 @@ def test_hit_summary_exports(spark, small_tables):
     collated = spark.read.options(header=True).csv(f"{out}/collated")
     assert collated.columns == ["id", "mean_plddt", "cath_id", "count"]
     assert collated.count() == jobs.collate_hits(spark, small_tables).count()
-    summaries_dir = glob.glob(f"{out}/cath_summaries/dataset=*")
-    assert summaries_dir
-    first = _part_text(summaries_dir[0])[0].split("\r\n")
-    assert first[0] == "cath_id,count" and first[1].startswith("UNASSIGNED,")
+    datasets = {r.dataset for r in jobs.dataset_class_totals(spark, small_tables).collect()}
+    for name in datasets:
+        first = _part_text(f"{out}/{name}_cath_summary.csv")[0].split("\r\n")
+        assert first[0] == "cath_id,count" and first[1].startswith("UNASSIGNED,")
     assert spark.read.parquet(f"{out}/status").count() == jobs.list_structures(spark, small_tables).count()
+    assert spark.read.parquet(f"{out}/resume_worklist").count() == jobs.resume_after_stop(spark, small_tables).count()
+
+
+def test_pdb_files_written(spark, small_tables):
+    out = tempfile.mkdtemp(prefix="export-", dir="/tmp")
+    exports.export_pdb_files(spark, small_tables, out)
+    records = jobs.convert_cif_to_pdb(spark, small_tables).collect()
+    by_file = {}
+    for r in records:
+        by_file.setdefault(r.path, []).append((r.serial, r.record))
+    for path, rows in by_file.items():
+        with open(out + path[:-4] + ".pdb", encoding="utf-8") as handle:
+            lines = handle.read().splitlines()
+        assert lines[:-1] == [record for _, record in sorted(rows)] and lines[-1] == "END"
+
+
+def test_embedding_exports(spark, small_tables):
+    out = tempfile.mkdtemp(prefix="export-", dir="/tmp")
+    exports.export_embedding_search(spark, small_tables, out)
+    assert spark.read.parquet(f"{out}/nearest_library").count() == jobs.search_library(spark, small_tables).count()
+    assert spark.read.parquet(f"{out}/invalid_query_embeddings").count() == jobs.invalid_query_embeddings(spark, small_tables).count()

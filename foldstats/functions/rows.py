@@ -26,3 +26,17 @@ def select_where(df: DataFrame, condition: Column, *columns: str | Column) -> Da
 def explode_where(df: DataFrame, condition: Column, array: str, *columns: str) -> DataFrame:
     """Rows of ``array`` (array of structs) of the rows matching ``condition``, with ``columns``."""
     return df.select(*columns, F.inline(F.when(condition, F.col(array))))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A table of few, large rows (whole files, vector batches) can arrive in
+    fewer partitions than the cluster has cores, for instance from a single
+    Parquet row group; such work is spread evenly first.  Tables that are
+    already split finely are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldstats.functions import text
+from foldstats.functions.rows import spread
 
 TAG_PREFIX = "_atom_site."
 RECORDS = ("ATOM", "HETATM")
@@ -145,7 +146,8 @@ def parse_cif_files(cif_files: DataFrame) -> DataFrame:
     position of every needed tag, ``n_atoms`` (ATOM/HETATM rows) and
     ``converts`` (every atom fits the fixed PDB columns).
     """
-    parsed = _with_loop_parts(cif_files.withColumn("_lines", text.split_lines(F.col("content"))))
+    files = spread(cif_files)
+    parsed = _with_loop_parts(files.withColumn("_lines", text.split_lines(F.col("content"))))
     parsed = (
         parsed.withColumn("_tokens", F.transform("_tokens", _unquote))
         .withColumn("_n_tags", F.size("_names"))
@@ -170,18 +172,25 @@ def parse_cif_files(cif_files: DataFrame) -> DataFrame:
 
 
 def _atom_rows(parsed: DataFrame, only_converting: bool) -> DataFrame:
-    """One row per ATOM/HETATM loop row: ``path``, ``record`` and the typed fields."""
-    rows = F.sequence(F.lit(0), F.col("_n_rows") - 1)
+    """One row per ATOM/HETATM loop row: ``path``, ``record`` and the typed fields.
+
+    The atoms are built as an array inside the file's row and then inlined,
+    so an atom row carries only its own fields, not the file's value array.
+    """
+    def atom(r: Column) -> Column:
+        return F.struct(
+            _value(r, "group_PDB").alias("record"),
+            *[_typed(r, c).alias(c) for c, _, _ in ATOM_FIELDS],
+        )
+
     keep = F.col("_n_rows") > 0
     if only_converting:
         keep = keep & F.col("converts")
-    exploded = parsed.select("*", F.explode(F.when(keep, rows).otherwise(F.array().cast("array<int>"))).alias("_r"))
-    r = F.col("_r")
-    return exploded.select(
-        "path",
-        _value(r, "group_PDB").alias("record"),
-        *[_typed(r, c).alias(c) for c, _, _ in ATOM_FIELDS],
-    ).filter(F.col("record").isin(*RECORDS))
+    atoms = F.transform(F.sequence(F.lit(0), F.greatest(F.col("_n_rows") - 1, F.lit(0))), atom)
+    return (
+        parsed.select("path", F.inline(F.when(keep, atoms)))
+        .filter(F.col("record").isin(*RECORDS))
+    )
 
 
 def cif_atom_sites(parsed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from foldstats import layout
 from foldstats.functions import paths, text
 from foldstats.functions.rows import select_where
-from foldstats.operators.summaries import UNASSIGNED, _mean_and_spread
+from foldstats.operators.summaries import UNASSIGNED, mean_and_deviation
 
 SUMMARY_DATASETS = ("human", "ecoli")
 
@@ -172,7 +172,7 @@ def summarize_datasets(means: DataFrame, datasets=SUMMARY_DATASETS) -> DataFrame
         .select("dataset", "mean_plddt")
         .unionByName(named.select("dataset", F.lit(None).cast("double").alias("mean_plddt")))
     )
-    return _mean_and_spread(values, "dataset", "mean_plddt", "n_reports").withColumnRenamed(
+    return mean_and_deviation(values, "dataset", "mean_plddt", "n_reports").withColumnRenamed(
         "dataset", "organism"
     )
 
@@ -182,7 +182,7 @@ def summarize_all_datasets(means: DataFrame, report_files: DataFrame) -> DataFra
     values = means.select("dataset", "mean_plddt").unionByName(
         report_files.select("dataset", F.lit(None).cast("double").alias("mean_plddt"))
     )
-    return _mean_and_spread(values, "dataset", "mean_plddt", "n_reports")
+    return mean_and_deviation(values, "dataset", "mean_plddt", "n_reports")
 
 
 def render_reports(means: DataFrame, counts: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataFrame:

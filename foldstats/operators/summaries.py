@@ -89,7 +89,7 @@ def dataset_class_totals(hits: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
-def _mean_and_spread(values: DataFrame, key: str, value: str, count_name: str) -> DataFrame:
+def mean_and_deviation(values: DataFrame, key: str, value: str, count_name: str) -> DataFrame:
     """Count, mean and sample deviation of ``value`` per ``key``.
 
     Rows with a NULL ``value`` only make their key present.  Mean is 0 with
@@ -111,7 +111,7 @@ def dataset_plddt_stats(means: DataFrame, datasets: DataFrame) -> DataFrame:
     values = means.select("dataset", "mean_plddt").unionByName(
         datasets.select("dataset", F.lit(None).cast("double").alias("mean_plddt"))
     )
-    return _mean_and_spread(values, "dataset", "mean_plddt", "n_structures")
+    return mean_and_deviation(values, "dataset", "mean_plddt", "n_structures")
 
 
 def top_classes_per_dataset(totals: DataFrame, k: int = 10) -> DataFrame:

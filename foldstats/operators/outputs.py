@@ -27,7 +27,8 @@ def current_versions(search_files: DataFrame, root: str = layout.DEFAULT_ROOT) -
     """
     latest_first = Window.partitionBy("path").orderBy(F.col("modification_time").desc())
     return (
-        search_files.withColumn("_version_rank", F.row_number().over(latest_first))
+        search_files.filter(F.col("path").isNotNull())
+        .withColumn("_version_rank", F.row_number().over(latest_first))
         .filter(F.col("_version_rank") == 1)
         .drop("_version_rank")
         .withColumn("dataset", paths.dataset_of(F.col("path"), root))

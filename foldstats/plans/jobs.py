@@ -410,6 +410,14 @@ def embedding_vs_tool_agreement(spark: SparkSession, tables_dir: str) -> DataFra
     return search.embedding_vs_tool_agreement(search.embedding_annotation(_domains(s), _library(s)), s.hits())
 
 
+def structure_domain_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domains per structure and the residues their choppings cover."""
+    s = Store(spark, tables_dir)
+    return search.structure_domain_coverage(
+        s.read(t.DOMAIN_EMBEDDINGS, "query_id", "dataset", "structure_id", "chopping")
+    )
+
+
 def library_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Library entries with exactly equal vectors."""
     return search.library_duplicate_vectors(_library(Store(spark, tables_dir)))

@@ -119,3 +119,25 @@ def test_cif_jobs_cover_every_file(spark, tables):
     errors = {r.path for r in jobs.cif_conversion_errors(spark, tables).collect()}
     assert not converted & errors
     assert converted | errors == files
+
+
+def test_structure_domain_coverage(spark, tables):
+    per = {}
+    for q in brute.rows(tables, "domain_embeddings"):
+        key = (q["dataset"], q["structure_id"])
+        ids, covered, bad = per.setdefault(key, (set(), set(), [0]))
+        ids.add(q["query_id"])
+        for part in (q["chopping"] or "").split(","):
+            lo, _, hi = part.strip().partition("-")
+            if lo.isdigit() and hi.isdigit() and int(hi) >= int(lo):
+                covered.update(range(int(lo), int(hi) + 1))
+            else:
+                bad[0] += 1
+    want = {}
+    for key, (ids, covered, bad) in per.items():
+        cells = sorted(covered)
+        segments = sum(1 for i, c in enumerate(cells) if i == 0 or cells[i - 1] != c - 1)
+        want[key] = (len(ids), segments, len(cells), cells[0] if cells else None, cells[-1] if cells else None, bad[0])
+    got = {(r.dataset, r.structure_id): (r.n_domains, r.n_segments, r.residues_covered, r.first_residue, r.last_residue, r.bad_ranges)
+           for r in jobs.structure_domain_coverage(spark, tables).collect()}
+    assert_rows(got, want)

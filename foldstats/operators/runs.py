@@ -143,23 +143,45 @@ def resume_after_stop(status: DataFrame, taken: DataFrame, outputs: DataFrame, r
     )
 
 
-def dataset_overview(status: DataFrame, hits: DataFrame, stats: DataFrame) -> DataFrame:
-    """One proteome-report row per dataset of ``stats``."""
+def dataset_overview(status: DataFrame, parsed: DataFrame, datasets: DataFrame) -> DataFrame:
+    """One proteome-report row per dataset.
+
+    ``status`` is :func:`annotate_landed_outputs`, ``parsed`` the parsed
+    current hit files and ``datasets`` the listed datasets.  Hits, distinct
+    classes and the mean and deviation of per-structure means come from one
+    aggregation over the parsed files: every accepted file yields a structure
+    row (its hit count and pLDDT sum) and one row per distinct label, grouped
+    once by (dataset, kind, key) and then by dataset.
+    """
+    accepted = F.col("n_bad") == 0
+    labels = F.transform(F.array_distinct(F.transform("hits", lambda h: h["cath_id"])), lambda c: F.struct(
+        F.lit("class").alias("kind"), c.alias("key"), F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("total")
+    ))
+    own = F.array(F.struct(
+        F.lit("structure").alias("kind"), F.col("structure_id").alias("key"),
+        F.col("file_hits").alias("n"), F.col("file_plddt_sum").alias("total"),
+    ))
+    tagged = parsed.select("dataset", F.inline(F.when(accepted, F.concat(own, labels))))
+    keyed = tagged.groupBy("dataset", "kind", "key").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    structure = (F.col("kind") == "structure") & (F.col("n") > 0)
+    mean = F.when(structure, F.col("total") / F.col("n"))
+    listed = datasets.select("dataset", F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("key"),
+                             F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("double").alias("total"))
+    n_means = F.count(mean)
+    found = keyed.unionByName(listed).groupBy("dataset").agg(
+        F.coalesce(F.sum(F.when(F.col("kind") == "structure", F.col("n"))), F.lit(0)).alias("hits"),
+        F.count(F.when(F.col("kind") == "class", True)).alias("classes"),
+        F.coalesce(F.avg(mean), F.lit(0.0)).alias("mean_plddt"),
+        F.when(n_means < 2, F.lit(0.0)).otherwise(F.stddev_samp(mean)).alias("std_plddt"),
+        F.max(structure | F.col("kind").isNull()).alias("_reported"),
+    ).filter(F.col("_reported"))
     files = status.groupBy("dataset").agg(
         F.count("*").alias("taken"), F.count(F.when(F.col("status") == "ok", True)).alias("ok")
     )
-    found = hits.groupBy("dataset").agg(
-        F.count("*").alias("hits"), F.count_distinct("cath_id").alias("classes")
-    )
-    return (
-        stats.select("dataset", "mean_plddt", "std_plddt")
-        .join(files, "dataset", "left")
-        .join(found, "dataset", "left")
-        .select(
-            "dataset",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("taken", "ok", "hits", "classes")],
-            "mean_plddt", "std_plddt",
-        )
+    return found.join(files, "dataset", "left").select(
+        "dataset",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("taken", "ok", "hits", "classes")],
+        "mean_plddt", "std_plddt",
     )
 
 

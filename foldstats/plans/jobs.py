@@ -309,7 +309,7 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per dataset for a proteome report."""
     s = Store(spark, tables_dir)
-    return runs.dataset_overview(s.status(), s.hits(), s.plddt_stats())
+    return runs.dataset_overview(s.status(), s.parsed(), s.listed_datasets())
 
 
 # Reports

@@ -104,6 +104,8 @@ def test_dataset_overview(spark, tables):
         assert r.taken == sum(1 for v in status.values() if v[0] == d)
         assert r.ok == sum(1 for v in status.values() if v[0] == d and v[2] == "ok")
         assert r.hits == hits[d] and r.classes == len(classes[d])
+        for got, want in ((r.mean_plddt, stats[d].mean_plddt), (r.std_plddt, stats[d].std_plddt)):
+            assert (got != got and want != want) or abs(got - want) <= 1e-9 * max(1.0, abs(want))
 
 
 def test_report_vs_hits_drift(spark, tables):

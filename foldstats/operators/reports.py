@@ -185,8 +185,8 @@ def summarize_all_datasets(means: DataFrame, report_files: DataFrame) -> DataFra
     return mean_and_deviation(values, "dataset", "mean_plddt", "n_reports")
 
 
-def render_reports(means: DataFrame, counts: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataFrame:
-    """Report text of every structure with accepted hits.
+def render_collated(collated: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataFrame:
+    """Report text of every structure of a collated table (one row per structure and class).
 
     Classes are listed ``UNASSIGNED`` first, then in ascending byte order.
     A label holding ',' or a line break cannot be written unambiguously and
@@ -197,14 +197,14 @@ def render_reports(means: DataFrame, counts: DataFrame, root: str = layout.DEFAU
         unsafe, F.raise_error(F.concat(F.lit("class label cannot be written to a report: "), F.col("cath_id")))
     ).otherwise(F.col("cath_id"))
     classes = (
-        counts.select(
-            "dataset", "structure_id",
+        collated.select(
+            "dataset", "structure_id", "mean_plddt",
             F.struct(
                 (F.col("cath_id") != UNASSIGNED).alias("k"), checked.alias("cath_id"), "hit_count"
             ).alias("c"),
         )
         .groupBy("dataset", "structure_id")
-        .agg(F.sort_array(F.collect_list("c")).alias("classes"))
+        .agg(F.first("mean_plddt").alias("mean_plddt"), F.sort_array(F.collect_list("c")).alias("classes"))
     )
     body = F.array_join(
         F.transform("classes", lambda c: F.concat(c["cath_id"], F.lit(","), c["hit_count"].cast("string"), F.lit("\n"))),
@@ -214,13 +214,19 @@ def render_reports(means: DataFrame, counts: DataFrame, root: str = layout.DEFAU
         F.lit("#"), F.col("structure_id"), F.lit(" Results. mean plddt: "),
         text.float_text(F.col("mean_plddt")), F.lit("\ncath_id,count\n"), body,
     )
-    return means.join(classes, ["dataset", "structure_id"]).select(
+    return classes.select(
         "dataset", "structure_id",
         paths.report_path(root, F.col("dataset"), F.col("structure_id")).alias("report_path"),
         report_text.alias("text"),
     )
 
 
+def render_reports(means: DataFrame, counts: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataFrame:
+    """Report text of every structure with accepted hits, from its mean and class counts."""
+    collated = counts.join(means.drop("n_hits"), ["dataset", "structure_id"])
+    return render_collated(collated, root)
+
+
 def report_vs_hits_drift(means: DataFrame, structure_means: DataFrame) -> DataFrame:
     """Report mean next to the mean from current hits, per matching report."""
     current = structure_means.select(

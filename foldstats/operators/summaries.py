@@ -64,6 +64,22 @@ def collate_hits(means: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def collate_from_hits(hits: DataFrame) -> DataFrame:
+    """The collated table in one pass over the hits.
+
+    Counts and pLDDT sums per (structure, class) are aggregated once; the
+    structure's mean is then the ratio of its sums over its classes, taken
+    by a window on the small aggregated rows.  Equal to :func:`collate_hits`
+    of :func:`structure_mean_plddt` and :func:`structure_class_counts`.
+    """
+    per_class = hits.groupBy("dataset", "structure_id", "cath_id").agg(
+        F.count("*").alias("hit_count"), F.sum("plddt").alias("_sum")
+    )
+    structure = Window.partitionBy("dataset", "structure_id")
+    mean = F.sum("_sum").over(structure) / F.sum("hit_count").over(structure)
+    return per_class.select("dataset", "structure_id", mean.alias("mean_plddt"), "cath_id", "hit_count")
+
+
 def dataset_class_totals(hits: DataFrame, datasets: DataFrame) -> DataFrame:
     """Accepted hits per dataset and class, with an ``UNASSIGNED`` row always present.
 

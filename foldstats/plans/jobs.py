@@ -227,8 +227,7 @@ def structure_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collate_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structure, mean, class and count rows straight from hits."""
-    s = Store(spark, tables_dir)
-    return summaries.collate_hits(s.means(), s.counts())
+    return summaries.collate_from_hits(Store(spark, tables_dir).hits())
 
 
 def dataset_class_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,7 +358,7 @@ def summarize_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def render_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report text of every structure with accepted hits."""
     s = Store(spark, tables_dir)
-    return reports.render_reports(s.means(), s.counts(), s.root)
+    return reports.render_collated(summaries.collate_from_hits(s.hits()), s.root)
 
 
 def report_vs_hits_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

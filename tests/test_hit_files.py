@@ -94,3 +94,12 @@ def test_status_counts_cover_every_taken_file(spark, tables):
     counts = jobs.status_counts_by_dataset(spark, tables).collect()
     assert {r.status for r in counts} == {"ok", "tool_failed", "missing_output", "no_hits", "parse_error"}
     assert sum(r.n_files for r in counts) == len(brute.taken(tables))
+
+
+def test_collate_hits(spark, tables):
+    means = brute.structure_means(tables)
+    counts = Counter((d, s, label) for d, s, _, _, _, label in brute.accepted(tables))
+    want = {(d, s, label): (means[(d, s)][1], n) for (d, s, label), n in counts.items()}
+    got = {(r.dataset, r.structure_id, r.cath_id): (r.mean_plddt, r.hit_count)
+           for r in jobs.collate_hits(spark, tables).collect()}
+    assert_rows(got, want)

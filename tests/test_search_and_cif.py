@@ -141,3 +141,15 @@ def test_structure_domain_coverage(spark, tables):
     got = {(r.dataset, r.structure_id): (r.n_domains, r.n_segments, r.residues_covered, r.first_residue, r.last_residue, r.bad_ranges)
            for r in jobs.structure_domain_coverage(spark, tables).collect()}
     assert_rows(got, want)
+
+
+def test_approx_search_in_several_slices(spark, small_tables):
+    """A tiny broadcast budget splits the library (and its cells) over several slices."""
+    s = jobs.Store(spark, small_tables)
+    exact = {(r.query_id, r.target_id) for r in jobs.search_library(spark, small_tables).collect()}
+    rows = search.approx_nearest_library(jobs._domains(s), jobs._library(s), k=3, budget=64 * 8 * 16).collect()
+    assert len(exact & {(r.query_id, r.target_id) for r in rows}) >= 0.9 * len(exact)
+    ranks = {}
+    for r in rows:
+        ranks.setdefault(r.query_id, []).append(r.rank)
+    assert all(sorted(v) == [1, 2, 3] for v in ranks.values())

@@ -169,3 +169,21 @@ WITH cur AS (
 )
 SELECT path, CAST(generate_subscripts(lines, 1) AS INTEGER) AS line_no, unnest(lines) AS line FROM split
 """
+
+# DuckDB statement of which current hit files hold more than a header.
+VALIDATE_HIT_FILES_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT DISTINCT path, modification_time, content FROM search_files)
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) = 1
+), split AS (
+  SELECT path, CASE WHEN content = '' THEN 0
+                    ELSE len(regexp_split_to_array(regexp_replace(content, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n')) END AS n
+  FROM cur
+)
+SELECT split_part(substr(path, length('/data/proteomes/') + 1), '/', 1) AS dataset,
+       CASE WHEN ends_with(regexp_extract(path, '[^/]*$'), '_search.tsv')
+            THEN left(regexp_extract(path, '[^/]*$'), length(regexp_extract(path, '[^/]*$')) - 11)
+            ELSE regexp_extract(path, '[^/]*$') END AS structure_id,
+       path, CAST(n AS INTEGER) AS n_lines, n > 1 AS has_hits
+FROM split
+"""

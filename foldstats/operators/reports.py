@@ -240,3 +240,21 @@ def report_vs_hits_drift(means: DataFrame, structure_means: DataFrame) -> DataFr
             (F.col("hits_mean") - F.col("report_mean")).alias("delta"),
         )
     )
+
+
+# DuckDB statement of the numbered lines of every readable report.
+REPORT_FILE_LINES_SQL = """
+WITH r AS (
+  SELECT dataset, path, content,
+         CASE WHEN starts_with(path, '/data/proteomes/' || dataset || '/reports/')
+              THEN substr(path, length('/data/proteomes/' || dataset || '/reports/') + 1) END AS name
+  FROM report_files
+), split AS (
+  SELECT dataset, path,
+         CASE WHEN content = '' THEN []::VARCHAR[]
+              ELSE regexp_split_to_array(regexp_replace(content, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n') END AS lines
+  FROM r WHERE name IS NOT NULL AND strpos(name, '/') = 0 AND ends_with(name, '.parsed')
+)
+SELECT dataset, path, CAST(generate_subscripts(lines, 1) AS INTEGER) AS line_no, unnest(lines) AS line
+FROM split WHERE len(lines) >= 2
+"""

@@ -9,6 +9,11 @@ Commands (every path is an argument):
 * ``export-hits --tables DIR --out DIR [--reports-base DIR]`` - collated
   table, class summaries, statistics, outcome, quarantine and restart tables
   from the current hit files; optionally the ``.parsed`` reports.
+* ``export-search --tables DIR --out DIR`` - invalid-query quarantine, the
+  three nearest library entries of every query domain and the embedding
+  annotation.
+* ``export-pdb --tables DIR --out DIR`` - one PDB file per convertible mmCIF
+  file, under ``DIR`` with the store's paths.
 * ``annotate --tables DIR --run-dir DIR --timeout S -- CMD ARG ...`` - run the
   search tool (``{input}``, ``{prefix}``, ``{tmp}`` placeholders) on every
   taken structure file and write statuses, quarantine and reports.
@@ -39,6 +44,10 @@ def _parser() -> argparse.ArgumentParser:
     hits.add_argument("--tables", required=True)
     hits.add_argument("--out", required=True)
     hits.add_argument("--reports-base", default=None)
+    for name, text in (("export-search", "embedding search tables"), ("export-pdb", "PDB files from mmCIF files")):
+        cmd = sub.add_parser(name, help=text)
+        cmd.add_argument("--tables", required=True)
+        cmd.add_argument("--out", required=True)
     annotate = sub.add_parser("annotate", help="run the search tool on every taken structure file")
     annotate.add_argument("--tables", required=True)
     annotate.add_argument("--run-dir", required=True)
@@ -66,6 +75,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "export-hits":
         exports.export_hit_summaries(spark, args.tables, args.out, args.reports_base)
         print(f"exports written under {args.out}")
+    elif args.command == "export-search":
+        exports.export_embedding_search(spark, args.tables, args.out)
+        print(f"search tables written under {args.out}")
+    elif args.command == "export-pdb":
+        exports.export_pdb_files(spark, args.tables, args.out)
+        print(f"PDB files written under {args.out}")
     elif args.command == "annotate":
         from foldstats.operators import tools
 

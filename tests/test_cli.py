@@ -26,3 +26,12 @@ def test_annotate_with_a_command(spark, small_tables):
                  "--", sys.executable, "-c", script]) == 0
     statuses = {r.status for r in spark.read.parquet(f"{run}/status").collect()}
     assert statuses == {"no_hits"}
+
+
+def test_export_commands(spark, small_tables):
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp")
+    assert main(["export-search", "--tables", small_tables, "--out", f"{out}/search"]) == 0
+    assert spark.read.parquet(f"{out}/search/nearest_library").count() > 0
+    assert main(["export-pdb", "--tables", small_tables, "--out", f"{out}/store"]) == 0
+    written = [os.path.join(d, f) for d, _, files in os.walk(f"{out}/store") for f in files]
+    assert written and all(f.endswith(".pdb") for f in written)

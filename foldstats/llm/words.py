@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 1 << 19
-# Which bytes end a word: ASCII white space, or whatever is not a letter (bytes
-# above 127 belong to letters).
+# Which bytes end a word: ASCII white space, whatever is not a letter, or whatever
+# is neither letter nor digit (bytes above 127 belong to letters).
 BLANKS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 

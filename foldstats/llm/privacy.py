@@ -100,17 +100,17 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
         met.groupBy("entity", "term").agg(
             F.approx_count_distinct("place", 0.02).alias("places"), F.approx_count_distinct("doc_id", 0.02).alias("both"))
         .where(F.col("places") >= MIN_CONTEXTS), "privacy-pairs")
-    candidates = pairs.select("term").distinct()
-    present = save(docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(candidates, "term"), "privacy-terms")
-    n_term = present.groupBy("term").agg(F.count("*").alias("n_term"))
+    # Most terms near an entity are common words.  They are counted in each task
+    # first, and only the few that disclose something are looked for by document.
+    said = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
+    n_term = said.groupBy("term").agg(F.count("*").alias("n_term"))
     n_entity = entities.groupBy("entity").agg(F.approx_count_distinct("doc_id", 0.02).alias("n_entity"))
     total = docs.agg(F.count("*").alias("total"))
     told = F.log(F.col("total") * F.col("both") / (F.col("n_entity") * F.col("n_term")))
-    disclosing = (
-        pairs.join(n_term, "term").join(n_entity, "entity").join(F.broadcast(total))  # one row
-        .where(told >= DISCLOSES * F.log(F.col("total") / F.col("n_entity"))).select("term").distinct()
-    )
-    return present.join(disclosing, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    disclosing = save(
+        n_term.join(pairs, "term").join(n_entity, "entity").join(F.broadcast(total))  # one row
+        .where(told >= DISCLOSES * F.log(F.col("total") / F.col("n_entity"))).select("term").distinct(), "privacy-terms")
+    return said.join(disclosing, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

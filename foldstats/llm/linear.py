@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldstats.llm.common import row_hash
-from foldstats.llm.words import Words, mix
+from foldstats.llm.words import mix
 
-BATCH, EPOCHS, RATE, DECAY = 256, 6, 0.3, 1e-6
+BATCH, EPOCHS, RATE, SHRINK = 256, 20, 0.3, 1e-4
+TELLING = 4.0  # standard deviations by which a term's labels must differ from the others'
 
 
 def bounded_sample(docs: DataFrame, at_most: int, seed: int) -> DataFrame:
@@ -39,12 +40,11 @@ class Rows:
         return cls(column.flatten().to_numpy(), column.offsets.to_numpy().astype("i8"))
 
     @classmethod
-    def of_words(cls, words: Words, bits: int) -> Rows:
-        """The different words of each text, hashed to ``bits`` bits."""
-        text = words.text
-        at = np.sort(np.unique(words.hashes ^ mix(text.astype(np.uint64)), return_index=True)[1])
-        terms = (words.hashes[at] >> np.uint64(64 - bits)).astype("i4")
-        return cls(terms, np.searchsorted(text[at], np.arange(len(words.first))))
+    def of_terms(cls, hashes: np.ndarray, text: np.ndarray, n_texts: int, bits: int) -> Rows:
+        """The different terms of each text, given their hashes and texts in order, hashed to ``bits`` bits."""
+        at = np.sort(np.unique(hashes ^ mix(text.astype(np.uint64)), return_index=True)[1])
+        terms = (hashes[at] >> np.uint64(64 - bits)).astype("i4")
+        return cls(terms, np.searchsorted(text[at], np.arange(n_texts + 1)))
 
     def column(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.starts.astype("i4")), pa.array(self.terms))
@@ -73,17 +73,31 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(rows: Rows, labels: np.ndarray, bits: int, seed: int = 0) -> Model:
-    """A model of ``labels`` (probabilities of class 1), by stochastic gradients.
+def telling_terms(rows: Rows, labels: np.ndarray, bits: int) -> np.ndarray:
+    """Which terms occur with one class more often than chance explains; the rest is noise to a model."""
+    of = np.repeat(np.arange(len(rows)), np.diff(rows.starts))
+    expected = np.bincount(rows.terms, minlength=1 << bits) * labels.mean()
+    surplus = np.abs(np.bincount(rows.terms, labels[of], 1 << bits) - expected) - 1
+    return surplus >= TELLING * np.sqrt(expected * (1 - labels.mean()) + 0.5)
+
+
+def fit(rows: Rows, labels: np.ndarray, bits: int) -> Model:
+    """A model of ``labels`` (probabilities of class 1), by stochastic gradients over the telling terms.
 
     Steps shrink with what a term has been moved before, so that rare but
-    telling terms learn as fast as common ones.
+    telling terms learn as fast as common ones; weights are drawn towards zero.
+    Without rows the model says one half.
     """
     n = 1 << bits
-    w, moved = np.zeros(n + rows.extra.shape[1] + 1), np.full(n + rows.extra.shape[1] + 1, 1e-6)
-    mean = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
+    w = np.zeros(n + rows.extra.shape[1] + 1)
+    if not len(rows):
+        return Model(w[:n], w[n:-1], 0.0)
+    moved = np.full(len(w), 1e-4)
+    mean = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
     w[-1] = np.log(mean / (1 - mean))
-    order = np.random.default_rng(seed)
+    of, telling = np.repeat(np.arange(len(rows)), np.diff(rows.starts)), telling_terms(rows, labels, bits)[rows.terms]
+    rows = Rows(rows.terms[telling], np.searchsorted(of[telling], np.arange(len(rows) + 1)), rows.extra)
+    order = np.random.default_rng(0)
     for _ in range(EPOCHS):
         shuffled = order.permutation(len(rows))
         for at in range(0, len(rows), BATCH):
@@ -93,7 +107,10 @@ def fit(rows: Rows, labels: np.ndarray, bits: int, seed: int = 0) -> Model:
             terms, inverse = np.unique(batch.terms, return_inverse=True)
             slope = np.bincount(inverse, np.repeat(miss, np.diff(batch.starts)), len(terms)) / len(part)
             touched = np.concatenate([terms, np.arange(n, len(w))])
-            slope = np.concatenate([slope, batch.extra.T @ miss / len(part), [miss.mean()]]) + DECAY * w[touched]
+            slope = np.concatenate([slope, batch.extra.T @ miss / len(part), [miss.mean()]])
             moved[touched] += slope**2
-            w[touched] -= RATE * slope / np.sqrt(moved[touched])
+            step = RATE / np.sqrt(moved[touched])
+            new = w[touched] - step * slope
+            shrunk = np.sign(new) * np.maximum(np.abs(new) - step * SHRINK, 0)
+            w[touched] = np.append(shrunk[:-1], new[-1])  # the intercept stays
     return Model(w[:n], w[n:-1], float(w[-1]))

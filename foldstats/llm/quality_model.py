@@ -52,7 +52,7 @@ def cast_votes(words: Words) -> np.ndarray:
     text = words.text
     again = np.zeros(len(text), bool)
     again[1:] = (words.hashes[1:] == words.hashes[:-1]) & (text[1:] == text[:-1])
-    different = np.diff(linear.Rows.of_words(words, 32).starts)
+    different = np.diff(linear.Rows.of_terms(words.hashes, text, len(n), FEATURE_BITS).starts)
     votes = np.stack([
         _vote(words.count_bytes(SYMBOLS) / size, 0.02, 0.2),
         _vote(words.count_bytes(MARKS) / size, 0.35, 0.8),
@@ -101,8 +101,8 @@ def features(words: Words) -> linear.Rows:
         upto = np.concatenate([[0], np.cumsum(kind[words.data], dtype=np.int32)])
         shape += np.minimum(upto[words.ends] - upto[words.starts], 3).astype(np.uint64) << np.uint64(4 + 2 * k)
     shape[1:] += ((words.hashes[1:] == words.hashes[:-1]) & (text[1:] == text[:-1])).astype(np.uint64) << np.uint64(12)
-    both = Words(words.data, words.offsets, words.starts, words.ends, np.stack([words.hashes, mix(shape)], 1).ravel(), 2 * words.first)
-    return linear.Rows.of_words(both, FEATURE_BITS)
+    terms = np.stack([words.hashes, mix(shape)], 1).ravel()
+    return linear.Rows.of_terms(terms, np.repeat(text, 2), len(words.first) - 1, FEATURE_BITS)
 
 
 def score_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:

@@ -22,13 +22,17 @@ from foldstats.llm.common import read_table
 from foldstats.llm.words import NOT_LETTERS, Splitter, with_text_columns
 
 FEATURE_BITS = 18
+PREFIXES = (5, 7)  # bytes
 FOLDS = 3
 TRAINING_ROWS = 20_000
 SEED = 6
 
 
 def _features(split: Splitter, texts: pa.Array) -> linear.Rows:
-    return linear.Rows.of_words(split(pc.utf8_lower(texts)), FEATURE_BITS)
+    """The different words of each text and their beginnings, which inflected and compound words share."""
+    words = split(pc.utf8_lower(texts))
+    terms = np.stack([words.hashes, *[words.prefixes(n) for n in PREFIXES]], 1).ravel()
+    return linear.Rows.of_terms(terms, np.repeat(words.text, 1 + len(PREFIXES)), len(texts), FEATURE_BITS)
 
 
 def fit_chain(rows: linear.Rows, labels: Sequence[np.ndarray], folds: int = FOLDS) -> list[linear.Model]:

@@ -48,11 +48,18 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
+    scale: np.ndarray
 
     @property
     def text(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def prefixes(self, n: int) -> np.ndarray:
+        """Hashes of the words' first ``n`` bytes."""
+        ends = np.minimum(self.starts + n, self.ends)
+        return mix((self.sums[ends] - self.sums[self.starts]) * self.scale + np.uint64(n))
+
     def count_bytes(self, chosen: np.ndarray) -> np.ndarray:
         """How many bytes of each text are among the ``chosen`` (a table of 256)."""
         upto = np.concatenate([[0], np.cumsum(chosen[self.data], dtype=np.int64)])
@@ -92,8 +99,9 @@ class Splitter:
             self.inverses = np.cumprod(np.full(max(size, BLOCK_BYTES), _INVERSE, np.uint64))
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.powers[:size], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * self.inverses[starts])
-        return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
+        scale = self.inverses[starts]
+        hashes = mix((sums[ends] - sums[starts]) * scale)
+        return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets), sums, scale)
 
 
 def in_blocks(texts: pa.Array) -> Iterator[slice]:

@@ -27,10 +27,14 @@ MIN_FIELDS = 16
 LABEL_KEY = "cath"
 NULL_LABEL = "None"
 
+CHOPPING_FIELD = 1
+
 # One tab-separated field with CSV quoting: a field opening with '"' runs to
-# its closing quote, '""' inside standing for one quote.
-_FIELD = '\\t("(?:[^"]|"")*"|[^\\t]*)'
-_QUOTED = '^"(?:[^"]|"")*"\\z'
+# its closing quote, '""' inside standing for one quote; text after the closing
+# quote still belongs to the field.  The repetition is possessive, so that long
+# fields need no stack.
+_FIELD = '\\t("(?:[^"]|"")*+"[^\\t]*|[^\\t]*)'
+_QUOTED = '^"((?:[^"]|"")*+)"([^\\t]*)\\z'
 _JSON_SPACE = "[ \\t\\n\\r]"
 
 
@@ -41,8 +45,8 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove CSV quotes from a quoted field and undouble inner quotes."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.rlike(_QUOTED), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    inner, rest = (F.regexp_extract(field, _QUOTED, group) for group in (1, 2))
+    return F.when(field.rlike(_QUOTED), F.concat(F.regexp_replace(inner, '""', '"'), rest)).otherwise(field)
 
 
 def _stage(column: str, build) -> Column:
@@ -60,6 +64,7 @@ def _pick(x: Column) -> Column:
         (F.size(x["fields"]) >= MIN_FIELDS).alias("enough"),
         text.py_strip(unquote(F.get(x["fields"], SCORE_FIELD))).alias("score"),
         unquote(F.get(x["fields"], META_FIELD)).alias("meta"),
+        unquote(F.get(x["fields"], CHOPPING_FIELD)).alias("chopping"),
     )
 
 
@@ -70,6 +75,11 @@ def _decode(x: Column) -> Column:
         x["score"].alias("score"),
         F.regexp_replace(x["meta"], f"^{_JSON_SPACE}+|{_JSON_SPACE}+\\z", "").alias("body"),
         F.try_parse_json(x["meta"]).alias("json"),
+        # The JSON reader stops at the end of the first value.  Text after it
+        # cannot close both a list and an object around the value.
+        (F.try_parse_json(F.concat(F.lit("["), x["meta"], F.lit("]"))).isNotNull()
+         & F.try_parse_json(F.concat(F.lit('{"v":'), x["meta"], F.lit("}"))).isNotNull()).alias("single"),
+        x["chopping"].alias("chopping"),
     )
 
 
@@ -78,6 +88,7 @@ def _judge(x: Column) -> Column:
     good = (
         x["enough"]
         & text.is_number(x["score"])
+        & x["single"]
         & x["body"].startswith("{")
         & x["body"].endswith("}")
         & F.schema_of_variant(x["json"]).startswith("OBJECT")
@@ -88,6 +99,7 @@ def _judge(x: Column) -> Column:
         x["score"].alias("score"),
         x["json"].alias("json"),
         F.coalesce(good, F.lit(False)).alias("good"),
+        x["chopping"].alias("chopping"),
     )
 
 
@@ -98,6 +110,7 @@ def _type(x: Column) -> Column:
         F.when(x["good"], text.to_double(x["score"])).alias("plddt"),
         F.when(x["good"], label).alias("cath_id"),
         (~x["good"]).alias("error"),
+        x["chopping"].alias("chopping"),
     )
 
 
@@ -105,7 +118,7 @@ def parse_hit_files(files: DataFrame) -> DataFrame:
     """Parse every file of ``files`` (needs ``path`` and ``content``) inside its row.
 
     Adds ``n_lines``, ``has_hits`` (more than the header line), ``hits``
-    (``array<struct<line_no, plddt, cath_id, error>>`` for lines 2 onward),
+    (``array<struct<line_no, plddt, cath_id, error, chopping>>`` for lines 2 onward),
     ``n_bad``, ``n_good``, ``first_bad_line``, and ``file_hits`` /
     ``file_plddt_sum`` (hit rows and their pLDDT sum, used when the file is
     accepted); drops ``content``.  Each

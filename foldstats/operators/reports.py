@@ -227,6 +227,23 @@ def render_reports(means: DataFrame, counts: DataFrame, root: str = layout.DEFAU
     return render_collated(collated, root)
 
 
+def report_render_diff(files: DataFrame, stored: DataFrame, rendered: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataFrame:
+    """Class counts that differ between stored reports and the current hits.
+
+    Compares every structure that has accepted hits (``rendered``, its class
+    counts) and a report file at the path its own report would get; a label
+    that one side lacks counts 0 there.
+    """
+    ours = rendered.withColumn("path", paths.report_path(root, F.col("dataset"), F.col("structure_id")))
+    compared = ours.select("path", "dataset", "structure_id").distinct().join(files.select("path").distinct(), "path")
+    none = F.lit(0).cast("bigint")
+    both = stored.select("path", "cath_id", F.col("hit_count").alias("stored"), none.alias("rendered")).union(
+        ours.select("path", "cath_id", none, "hit_count"))
+    counts = both.groupBy("path", "cath_id").agg(F.sum("stored").alias("stored_count"), F.sum("rendered").alias("rendered_count"))
+    return counts.where("stored_count <> rendered_count").join(compared, "path").select(
+        "dataset", "structure_id", "cath_id", "stored_count", "rendered_count")
+
+
 def report_vs_hits_drift(means: DataFrame, structure_means: DataFrame) -> DataFrame:
     """Report mean next to the mean from current hits, per matching report."""
     current = structure_means.select(

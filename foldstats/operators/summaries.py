@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldstats.functions.rows import explode_where
+
 UNASSIGNED = "UNASSIGNED"
 NULL_LABEL = "None"
 
@@ -64,20 +66,18 @@ def collate_hits(means: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def collate_from_hits(hits: DataFrame) -> DataFrame:
-    """The collated table in one pass over the hits.
+def collate_files(parsed: DataFrame) -> DataFrame:
+    """The collated table in one pass over parsed hit files.
 
-    Counts and pLDDT sums per (structure, class) are aggregated once; the
-    structure's mean is then the ratio of its sums over its classes, taken
-    by a window on the small aggregated rows.  Equal to :func:`collate_hits`
-    of :func:`structure_mean_plddt` and :func:`structure_class_counts`.
+    A structure has one current hit file, so its mean is that file's pLDDT sum
+    over its hits: the same numbers, added in the same order, as in
+    :func:`structure_means_from_files`.
     """
-    per_class = hits.groupBy("dataset", "structure_id", "cath_id").agg(
-        F.count("*").alias("hit_count"), F.sum("plddt").alias("_sum")
-    )
-    structure = Window.partitionBy("dataset", "structure_id")
-    mean = F.sum("_sum").over(structure) / F.sum("hit_count").over(structure)
-    return per_class.select("dataset", "structure_id", mean.alias("mean_plddt"), "cath_id", "hit_count")
+    mean = F.col("file_plddt_sum") / F.col("file_hits")
+    hits = explode_where(parsed, F.col("n_bad") == 0, "hits", "dataset", "structure_id", "file_plddt_sum", "file_hits")
+    return hits.groupBy("dataset", "structure_id", "cath_id").agg(
+        F.first(mean).alias("mean_plddt"), F.count("*").alias("hit_count")
+    ).select("dataset", "structure_id", "mean_plddt", "cath_id", "hit_count")
 
 
 def dataset_class_totals(hits: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -59,8 +59,12 @@ def export_report_summaries(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def export_collated_reports(spark: SparkSession, tables_dir: str, out_file: str, dataset: str = "human") -> bool:
-    """Write the collated CSV of one dataset's reports; False (no file) when it has none."""
-    return sinks.write_collated_reports_csv(reports.collate_reports(Store(spark, tables_dir).reports(), dataset), out_file)
+    """Write the collated CSV of one dataset's reports; False (no file) when it has no report."""
+    found = Store(spark, tables_dir).reports()
+    if found.where(F.col("dataset") == dataset).isEmpty():
+        return False
+    sinks.write_collated_reports_csv(reports.collate_reports(found, dataset), out_file)
+    return True
 
 
 def export_hit_summaries(spark: SparkSession, tables_dir: str, out_dir: str, reports_base: str | None = None) -> None:
@@ -82,7 +86,9 @@ def export_hit_summaries(spark: SparkSession, tables_dir: str, out_dir: str, rep
         runs.resume_after_stop(store.status(), store.taken(), store.outputs(), store.root), f"{out}/resume_worklist"
     )
     if reports_base is not None:
-        sinks.write_reports(reports.render_reports(store.means(), store.counts(), store.root), reports_base)
+        ok = store.status().where("status = 'ok'").select("dataset", "structure_id").distinct()
+        means = store.means().join(ok, ["dataset", "structure_id"], "left_semi")
+        sinks.write_reports(reports.render_reports(means, store.counts(), store.root), reports_base)
 
 
 def export_embedding_search(spark: SparkSession, tables_dir: str, out_dir: str, k: int = 3) -> None:

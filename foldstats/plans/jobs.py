@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldstats import layout
 from foldstats.operators import hits as hit_ops
-from foldstats.operators import cif, listing, outputs, reports, runs, search, summaries
+from foldstats.operators import architecture, cif, listing, outputs, reports, runs, search, summaries
 from foldstats.session import configure, shared_dir
 from foldstats.sources import tables as t
 
@@ -227,7 +227,7 @@ def structure_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collate_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structure, mean, class and count rows straight from hits."""
-    return summaries.collate_from_hits(Store(spark, tables_dir).hits())
+    return summaries.collate_files(Store(spark, tables_dir).parsed())
 
 
 def dataset_class_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,6 +276,18 @@ def plddt_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.plddt_band_counts(s.means(), s.listed_datasets())
 
 
+def domain_architectures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Structures per dataset and order of classes along the chain."""
+    return architecture.domain_architectures(Store(spark, tables_dir).parsed())
+
+
+def proteome_residue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Residues of each proteome in classified domains, in unassigned ones and in none."""
+    s = Store(spark, tables_dir)
+    lengths = s.read(t.STRUCTURE_LENGTHS, "structure_id", "dataset", "n_residues")
+    return architecture.residue_coverage(s.parsed(), lengths)
+
+
 # Run log and outcomes
 
 
@@ -358,7 +370,13 @@ def summarize_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def render_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report text of every structure with accepted hits."""
     s = Store(spark, tables_dir)
-    return reports.render_collated(summaries.collate_from_hits(s.hits()), s.root)
+    return reports.render_collated(summaries.collate_files(s.parsed()), s.root)
+
+
+def report_render_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class lines that would change if stored reports were rendered anew from the current hits."""
+    s = Store(spark, tables_dir)
+    return reports.report_render_diff(s.report_files(), s.report_counts(), s.counts(), s.root)
 
 
 def report_vs_hits_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ REPORT_FILES = "report_files"
 CIF_FILES = "cif_files"
 DOMAIN_EMBEDDINGS = "domain_embeddings"
 LIBRARY_DOMAINS = "library_domains"
+STRUCTURE_LENGTHS = "structure_lengths"
 
 # Declared column types of each table.
 SCHEMAS = {
@@ -35,6 +36,7 @@ SCHEMAS = {
         "target_id bigint, domain_name string, cath_id string, n_residues int, "
         "embedding array<float>"
     ),
+    STRUCTURE_LENGTHS: "structure_id string, dataset string, n_residues int",
 }
 
 

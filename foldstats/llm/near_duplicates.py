@@ -127,7 +127,6 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     return either.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
-
 def with_similarity(pairs: DataFrame) -> DataFrame:
     """``a, b, similarity`` of pairs with the texts ``text`` and ``other``."""
     def compare(batches):
@@ -163,10 +162,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = save(signed.groupBy("key").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands")),
                  "near-texts")
     pairs = save(candidate_pairs(texts.where("id is not null")), "near-pairs")
+    # Both joins ask for the same columns, so texts are dealt out by id only once.
     texts_of = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     compared = with_similarity(
-        pairs.join(texts_of.withColumnRenamed("id", "a"), "a")
-        .join(texts_of.select(F.col("id").alias("b"), F.col("text").alias("other")), "b"))
+        pairs.join(texts_of.alias("x"), F.col("a") == F.col("x.id")).join(texts_of.alias("y"), F.col("b") == F.col("y.id"))
+        .select("a", "b", "x.text", F.col("y.text").alias("other")))
     components = connected_components(compared.where(F.col("similarity") >= SIMILAR).select("a", "b"))
     classes = texts.select("key", "id").join(components, "id", "left").select("key", F.coalesce("component", "id").alias("class_id"))
     return signed.select("doc_id", "key").join(classes, "key").select("doc_id", "class_id")

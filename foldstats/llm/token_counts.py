@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldstats.llm.common import read_table
-from foldstats.llm.tokens import RUNS, Runs, load, read_tokenizer
+from foldstats.llm.tokens import RUNS, load, read_tokenizer, remembered_runs
 
 
 def whole_tokens(tokenizer_text: str) -> list[str]:
@@ -35,11 +35,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     column ``n_tokens`` of ``docs`` is replaced, all others stay.
     """
     text = read_tokenizer(tokenizer_path)
-    shared = docs.sparkSession.sparkContext.broadcast((text, whole_tokens(text)))
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": text, "known": dict.fromkeys(whole_tokens(text), 1)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text, whole = shared.value
-        counts = Runs(text, len, dict.fromkeys(whole, 1))
+        counts = remembered_runs(shared.value, len)
         for batch in batches:
             n = [sum(counts.of(t.as_py() or "")) for t in batch.column("text")]
             rows = [batch.column(c) for c in kept] + [pa.array(n, pa.int64())]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldstats.llm.common import read_table
-from foldstats.llm.tokens import Runs, read_tokenizer
+from foldstats.llm.tokens import read_tokenizer, remembered_runs
 from foldstats.session import new_run_dir
 
 ORC_OPTIONS = {
@@ -41,10 +41,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     alone.  Texts are put in order before they are encoded, so nothing is
     encoded twice.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"tokenizer": read_tokenizer(tokenizer_path)})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = Runs(tokenizer.value, lambda ids: np.array(ids, "<i4").tobytes())
+        runs = remembered_runs(tokenizer.value, lambda ids: np.array(ids, "<i4").tobytes())
         end = np.array([end_id], "<i4").tobytes()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):

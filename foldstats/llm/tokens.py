@@ -19,7 +19,7 @@ _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A run takes one blank before it along; of other blanks, the last before a
 # run stands alone.
 RUNS = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
-# Different runs a task remembers before it starts afresh.
+# Different runs a process remembers before it starts afresh.
 REMEMBERED = 800_000
 
 
@@ -67,3 +67,15 @@ class Runs:
             encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             self.values.update(zip(new, (self.value(e.ids) for e in encoded)))
         return map(self.values.__getitem__, runs)
+
+
+def remembered_runs(shared: dict, value) -> Runs:
+    """The runs that this worker process knows, those of its earlier tasks included.
+
+    ``shared`` is the value of a broadcast, with the ``tokenizer`` file's text
+    and perhaps ``known`` runs.  A process keeps its copy from task to task, so
+    what is put there is found again; a new process starts afresh.
+    """
+    if "runs" not in shared:
+        shared["runs"] = Runs(shared["tokenizer"], value, shared.get("known", ()))
+    return shared["runs"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from foldstats.llm.common import row_hash
 from foldstats.llm.words import mix
 
+BLOCK = 1 << 20  # terms looked at together, so that large samples need little memory besides their own
 BATCH, EPOCHS, RATE, SHRINK = 256, 20, 0.3, 1e-4
 TELLING = 4.0  # standard deviations by which a term's labels must differ from the others'
 
@@ -22,6 +24,12 @@ def bounded_sample(docs: DataFrame, at_most: int, seed: int) -> DataFrame:
     return docs.where(F.pmod(row_hash(seed), F.lit(1 << 20)) < int(share * (1 << 20)))
 
 
+def blocks(starts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last row (exclusive) of runs of rows with about ``BLOCK`` terms each."""
+    cuts = np.unique([0, *np.searchsorted(starts, np.arange(BLOCK, starts[-1], BLOCK)), len(starts) - 1])
+    return zip(cuts[:-1], cuts[1:])
+
+
 @dataclass
 class Rows:
     """Sparse rows: ``terms`` one after the other, row ``i`` from ``starts[i]`` to ``starts[i + 1]``; dense ``extra`` columns."""
@@ -55,8 +63,11 @@ class Rows:
     def take(self, rows: np.ndarray) -> Rows:
         sizes = np.diff(self.starts)[rows]
         starts = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(starts[-1]) + np.repeat(self.starts[:-1][rows] - starts[:-1], sizes)
-        return Rows(self.terms[at], starts, self.extra[rows])
+        terms = np.empty(starts[-1], self.terms.dtype)
+        for a, b in blocks(starts):
+            at = np.arange(starts[a], starts[b]) + np.repeat(self.starts[rows[a:b]] - starts[a:b], sizes[a:b])
+            terms[starts[a] : starts[b]] = self.terms[at]
+        return Rows(terms, starts, self.extra[rows])
 
 
 @dataclass
@@ -75,9 +86,13 @@ class Model:
 
 def telling_terms(rows: Rows, labels: np.ndarray, bits: int) -> np.ndarray:
     """Which terms occur with one class more often than chance explains; the rest is noise to a model."""
-    of = np.repeat(np.arange(len(rows)), np.diff(rows.starts))
-    expected = np.bincount(rows.terms, minlength=1 << bits) * labels.mean()
-    surplus = np.abs(np.bincount(rows.terms, labels[of], 1 << bits) - expected) - 1
+    total, positive = np.zeros(1 << bits), np.zeros(1 << bits)
+    for a, b in blocks(rows.starts):
+        terms = rows.terms[rows.starts[a] : rows.starts[b]]
+        total += np.bincount(terms, minlength=1 << bits)
+        positive += np.bincount(terms, np.repeat(labels[a:b], np.diff(rows.starts[a : b + 1])), 1 << bits)
+    expected = total * labels.mean()
+    surplus = np.abs(positive - expected) - 1
     return surplus >= TELLING * np.sqrt(expected * (1 - labels.mean()) + 0.5)
 
 
@@ -95,8 +110,8 @@ def fit(rows: Rows, labels: np.ndarray, bits: int) -> Model:
     moved = np.full(len(w), 1e-4)
     mean = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
     w[-1] = np.log(mean / (1 - mean))
-    of, telling = np.repeat(np.arange(len(rows)), np.diff(rows.starts)), telling_terms(rows, labels, bits)[rows.terms]
-    rows = Rows(rows.terms[telling], np.searchsorted(of[telling], np.arange(len(rows) + 1)), rows.extra)
+    telling = np.flatnonzero(telling_terms(rows, labels, bits)[rows.terms])
+    rows = Rows(rows.terms[telling], np.searchsorted(telling, rows.starts), rows.extra)
     order = np.random.default_rng(0)
     for _ in range(EPOCHS):
         shuffled = order.permutation(len(rows))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from foldstats.session import new_run_dir
 
 
-def _save(df: DataFrame) -> DataFrame:
+def save_links(df: DataFrame) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back, which cuts its lineage."""
     path = new_run_dir(df.sparkSession, "links")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     are written out after each round, so a lost executor costs one round only.
     No step gathers an id's neighbours: all aggregates are minima.
     """
-    links = _save(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = save_links(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         # Neighbours above an id, and the id itself, move to its smallest neighbour.
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -34,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(low, "a").select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l")
         ).select("l.*").where("a <> b").distinct()
-        new = _save(small)
+        new = save_links(small)
         changed = not new.exceptAll(links).isEmpty() or not links.exceptAll(new).isEmpty()
         links = new
         if not changed:

@@ -415,6 +415,12 @@ def approx_nearest_library(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.approx_nearest_library(_domains(s), _library(s), k=3)
 
 
+def novel_fold_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domains that resemble no library entry, in families: candidates for new fold classes."""
+    s = Store(spark, tables_dir)
+    return search.novel_fold_families(_domains(s), _library(s))
+
+
 def embedding_annotation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structures annotated by the nearest library class of each domain."""
     s = Store(spark, tables_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,9 +65,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that cut lineage or keep state across restarts write under it, so
-    that every executor and a restarted driver see the same files.
+    that every executor and a restarted driver see the same files.  A local
+    session that names no folder gets a temporary one.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="foldstats-"))
+        folder = context.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage all executors share"

@@ -34,10 +34,10 @@ def test_search_library_matches_brute_force(spark, small_tables):
     assert_rows(got, _brute_top(small_tables, 3))
 
 
-def test_search_library_in_several_slices(spark, small_tables):
-    """A tiny broadcast budget forces several library slices and the merge step."""
+def test_search_library_in_several_blocks(spark, small_tables):
+    """Tiny blocks make every query meet the library in several tasks, whose winners are merged."""
     s = jobs.Store(spark, small_tables)
-    sliced = search.search_library(jobs._domains(s), jobs._library(s), k=3, budget=64 * 8 * 16)
+    sliced = search.search_library(jobs._domains(s), jobs._library(s), k=3, block=16)
     got = {(r.query_id, r.rank): (r.target_id, r.cath_id, r.score) for r in sliced.collect()}
     assert_rows(got, _brute_top(small_tables, 3))
 
@@ -54,6 +54,24 @@ def test_approx_nearest_library_recall(spark, small_tables):
         assert sorted(r.rank for r in rows) == list(range(1, min(3, 100) + 1))
 
 
+def test_novel_fold_families_match_brute_force(spark, small_tables):
+    best = {q: r[2] for (q, _), r in _brute_top(small_tables, 1).items() if r[2] < 0.7}
+    vectors = {q["query_id"]: np.array(q["embedding"], np.float64) for q in brute.rows(small_tables, "domain_embeddings") if q["query_id"] in best}
+    family = {q: q for q in vectors}
+    for a, x in vectors.items():
+        for b, y in vectors.items():
+            if a < b and x @ y / np.sqrt((x @ x) * (y @ y)) >= 0.7 and family[a] != family[b]:
+                low, high = sorted((family[a], family[b]))
+                family = {q: low if f == high else f for q, f in family.items()}
+    members = list(family.values())
+    want = {q: (best[q], f, members.count(f)) for q, f in family.items()}
+    s = jobs.Store(spark, small_tables)
+    for block in (search.BLOCK, 16):
+        rows = search.novel_fold_families(jobs._domains(s), jobs._library(s), block=block).collect()
+        assert_rows({r.query_id: (r.best_score, r.family_id, r.family_size) for r in rows}, want)
+    assert len(set(members)) < len(members)
+
+
 def test_invalid_query_embeddings(spark, tables):
     got = {r.query_id: (r.reason,) for r in jobs.invalid_query_embeddings(spark, tables).collect()}
     want = {}
@@ -143,11 +161,11 @@ def test_structure_domain_coverage(spark, tables):
     assert_rows(got, want)
 
 
-def test_approx_search_in_several_slices(spark, small_tables):
-    """A tiny broadcast budget splits the library (and its cells) over several slices."""
+def test_approx_search_in_several_blocks(spark, small_tables):
+    """Tiny blocks split the cells over several tasks."""
     s = jobs.Store(spark, small_tables)
     exact = {(r.query_id, r.target_id) for r in jobs.search_library(spark, small_tables).collect()}
-    rows = search.approx_nearest_library(jobs._domains(s), jobs._library(s), k=3, budget=64 * 8 * 16).collect()
+    rows = search.approx_nearest_library(jobs._domains(s), jobs._library(s), k=3, block=16).collect()
     assert len(exact & {(r.query_id, r.target_id) for r in rows}) >= 0.9 * len(exact)
     ranks = {}
     for r in rows:

@@ -1,17 +1,20 @@
 """Finding benchmark items in training documents.
 
-A copied test item may have been edited: words replaced, dropped or put in.  Some
-run of a few words usually survives, so such runs (seeds) lead from documents to
-items, and an alignment then tells how much of the item is really there.
-
-Common runs lead to many documents for nothing.  Of every few neighbouring runs
-of an item only the one that is rarest in the corpus is used, so every stretch
-of an item still has a seed.  The alignment is local (Smith-Waterman): it finds
-the best-matching stretch of a document whatever stands around it.
+A copied test item may have been edited: words replaced, dropped or put in.  An
+alignment tells how much of the item is really there.  It is local
+(Smith-Waterman): it finds the best-matching stretch of a document whatever
+stands around it.
+
+Only some documents need aligning with an item.  An edit costs a copy one point
+and parts one pair of neighbouring words, so a copy of ``s`` points still holds
+``s - 1`` of the item's pairs.  However the copy was edited, one of them is among
+any ``n - s + 1`` pairs of an item of ``n`` words.  The pairs that are rarest in
+the corpus are taken (seeds), as common ones lead to many documents for nothing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,9 +27,9 @@ from pyspark.sql import functions as F
 from foldstats.llm.common import read_table
 from foldstats.llm.words import NOT_ALPHANUMERIC, Splitter, Words, with_text_columns
 
-SEED_WORDS = 4
-NEIGHBOURS = 4  # runs of an item of which the rarest is a seed
+SEED_WORDS = 2
 COPIED = 0.5  # of the score of a full copy
+LEAST_WORDS = 4  # a lower score is too little to tell
 ITEMS_AT_ONCE = 50_000
 LEAKS = "leaks array<struct<item_id: bigint, score: double, first_word: int, last_word: int>>"
 
@@ -56,6 +59,17 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return score / len(item), end - back, end - 1
 
 
+def least_score(n_words: int) -> int:
+    """The score from which on a stretch counts as a copy of an item of ``n_words``."""
+    return max(LEAST_WORDS, math.ceil(COPIED * n_words))
+
+
+def may_reach(item: np.ndarray, passage: np.ndarray, score: int) -> bool:
+    """Whether some stretch of ``passage`` has so many more words of the item than others; no alignment scores higher."""
+    sums = np.concatenate([[0], np.cumsum(np.where(np.isin(passage, item), 1, -1))])
+    return bool((sums - np.minimum.accumulate(sums)).max() >= score)
+
+
 def _runs_in(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the sorted hashes ``known`` occur among the texts' runs, and at which word."""
     if not len(known):
@@ -82,12 +96,10 @@ def run_frequencies(docs: DataFrame, runs: np.ndarray) -> np.ndarray:
     return counts
 
 
-def rare_seeds(item: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """Of each ``NEIGHBOURS`` neighbouring runs, the index of the rarest (the first of equals)."""
-    if len(item) <= NEIGHBOURS:
-        return np.array([frequency.argmin()]) if len(item) else np.zeros(0, int)
-    near = np.lib.stride_tricks.sliding_window_view(frequency, NEIGHBOURS)
-    return np.unique(near.argmin(axis=1) + np.arange(len(near)))
+def rare_seeds(frequency: np.ndarray) -> np.ndarray:
+    """The indexes of an item's rarest runs, given the ``frequency`` of each: so many that every copy holds one."""
+    n_words = len(frequency) + SEED_WORDS - 1
+    return np.argsort(frequency, kind="stable")[: max(0, n_words - least_score(n_words) + 1)]
 
 
 class Items:
@@ -103,7 +115,7 @@ class Items:
     def keep_rare(self, frequency: np.ndarray) -> None:
         """Keep the seeds only, in the order of their hashes; ``frequency`` is that of every run."""
         bounds = np.searchsorted(self.item, np.arange(len(self.ids) + 1))
-        kept = np.concatenate([np.zeros(0, int)] + [a + rare_seeds(self.runs[a:b], frequency[a:b]) for a, b in zip(bounds[:-1], bounds[1:])])
+        kept = np.concatenate([np.zeros(0, int)] + [a + rare_seeds(frequency[a:b]) for a, b in zip(bounds[:-1], bounds[1:])])
         kept = kept[np.argsort(self.runs[kept], kind="stable")]
         self.runs, self.item, self.place = self.runs[kept], self.item[kept], self.place[kept]
         self.seeds, self.starts = np.unique(self.runs, return_index=True)
@@ -118,12 +130,14 @@ class Items:
         item, begin = self.item[of][order], begin[order]
         for part in np.split(np.arange(len(item)), np.flatnonzero(np.diff(item)) + 1):
             text = self.words[item[part[0]]]
-            best = (0.0, 0, 0)
+            least, best = least_score(len(text)), (0.0, 0, 0)
             for near in np.split(begin[part], np.flatnonzero(np.diff(begin[part]) > len(text)) + 1):
                 low = max(0, near[0] - len(text) // 2)
-                score, first, last = align(text, words[low : near[-1] + len(text) + len(text) // 2])
-                best = max(best, (score, int(low + first), int(low + last)))
-            if best[0] >= COPIED:
+                passage = words[low : near[-1] + len(text) + len(text) // 2]
+                if may_reach(text, passage, least):
+                    score, first, last = align(text, passage)
+                    best = max(best, (score, int(low + first), int(low + last)))
+            if best[0] >= least / len(text):
                 yield {"item_id": int(self.ids[item[part[0]]]), "score": best[0], "first_word": best[1], "last_word": best[2]}
 
 

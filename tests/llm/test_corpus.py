@@ -129,6 +129,18 @@ def test_leaks_survive_edits(spark, docs):
     assert decontamination.drop_leaked(docs, items).count() == docs.count()
 
 
+def test_copies_with_every_few_words_replaced_are_leaks(spark):
+    """Also beside a full copy, in which the pairs of words that the edits parted do occur."""
+    item = words_of(42, 2000).split()
+    edited = [(n, " ".join(f"new{k}" if k % n == n - 1 else w for k, w in enumerate(item))) for n in (4, 5, 6, 7)]
+    spread = " ".join(w + " new" * (k % 3 == 2) for k, w in enumerate(item))
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    for others in ([], [(1, " ".join(item)), (2, "so " + " ".join(item))]):
+        rows = [*others, *edited, (8, spread), (9, " ".join(item[:20]))]
+        table = spark.createDataFrame([(k, f"{words_of(30, 700)} {t} {words_of(30, 900)}") for k, t in rows], "doc_id long, text string")
+        assert [r["doc_id"] for r in decontamination.drop_leaked(table, items).collect()] == [9]
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     base = words_of(100, 3000).split()
     rows = [(100 + k, " ".join(base[: 98 - 3 * k] + ["z"] * k)) for k in range(8)] + [(90, " ".join(base)), (91, words_of(100, 9000)), (92, None)]

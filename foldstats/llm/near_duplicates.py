@@ -12,6 +12,11 @@ Signatures are cut into bands, and texts that agree in a whole band are compared
 In a small bucket every text meets every other, in a large one each text meets a
 few leaders: the one that shares most bands with other texts, and the lowest by
 two fixed orders.  The comparison itself is exact.
+
+That settles a large bucket if its texts now are all in one class.  The texts of
+the others, say of a template with much filled in, are searched again by their
+rarest runs: two near-duplicates share one of the rarest fifth, or else too few
+runs are left to share.  Only texts of different classes are compared then.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ SIMILAR = 0.8
 BANDS, BAND = 24, 5
 PLACES = BANDS * BAND
 ALL_PAIRS_UP_TO = 8  # texts in a bucket
+ROUNDING = 1e-6  # by which a computed number of runs may be off
 
 
 def word_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -102,14 +108,18 @@ def _sign(texts: pa.Array, split: Splitter) -> list:
     return [size, pa.ListArray.from_arrays(pa.array(starts), pa.array(keys[size > 0].ravel()))]
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of texts to compare, from ``id, size, bands``.
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """``band, t, n``: the texts ``t`` in every bucket of ``n > 1`` texts, from ``id, size, bands``."""
+    rows = signed.select(F.explode("bands").alias("band"), F.struct("id", "size").alias("t"))
+    sizes = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    return save(rows.join(sizes, "band"), "near-buckets")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of texts to compare, from the buckets they share.
 
     Pairs whose sizes alone rule out enough likeness are left out.
     """
-    rows = signed.select(F.explode("bands").alias("band"), F.struct("id", "size").alias("t"))
-    sizes = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = save(rows.join(sizes, "band"), "near-buckets")
     small = (
         shared.where(F.col("n") <= ALL_PAIRS_UP_TO).groupBy("band").agg(F.sort_array(F.collect_list("t")).alias("all"))
         .select("all", F.posexplode("all").alias("at", "x"))
@@ -127,6 +137,54 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     return either.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
+def unsettled_texts(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """``id, component`` of the texts in large buckets that hold more than one component."""
+    large = shared.where(F.col("n") > ALL_PAIRS_UP_TO).select("band", "t.id").join(components, "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component"))
+    several = large.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return large.join(several, "band", "left_semi").select("id", "component").distinct()
+
+
+def _runs(texts: pa.Array, split: Splitter) -> list:
+    runs, text = word_runs(split(texts))
+    starts = np.searchsorted(text, np.arange(len(texts) + 1)).astype("i4")
+    return [pa.ListArray.from_arrays(pa.array(starts), pa.array(runs.view(np.int64)))]
+
+
+def pairs_by_rare_runs(texts: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` from ``id, component, text`` that may be near-duplicates in different components; none is missed.
+
+    The runs of all texts are put in one order, rare ones first.  From the first
+    run that two near-duplicates share, each must have enough runs left
+    (``left``) for all they have in common.  For the smaller text this is more
+    than for any text, so it is looked up by fewer runs.
+    """
+    texts = texts.dropDuplicates(["id", "text"]).withColumn("mark", F.xxhash64("text"))
+    runs = with_text_columns(texts, lambda: partial(_runs, split=Splitter()), "runs array<long>", drop=["text"])
+    held = save(runs.select(F.struct("id", "mark", "component", F.size("runs").alias("size")).alias("t"), F.explode("runs").alias("run")), "near-runs")
+    common = held.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = held.join(common, "run").groupBy("t").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs"))
+    rare = save(
+        ordered.select("t.*", F.size("runs").alias("shared"), F.posexplode("runs").alias("at", "r"))
+        .select("id", "component", "size", F.col("r.run").alias("run"), (F.col("shared") - F.col("at")).alias("left"))
+        .where(F.col("left") >= SIMILAR * F.col("size") - ROUNDING), "near-rare")
+    # Most texts of a run may be in one component; they are never joined with each other.
+    main = rare.groupBy("run", "component").agg(F.count("*").alias("n")).groupBy("run").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
+    rare = save(rare.join(main.select("run", "main"), "run"), "near-open")
+    both = SIMILAR / (1 + SIMILAR)  # of two texts' runs together, what near-duplicates have in common
+    smaller = rare.where(F.col("left") >= 2 * both * F.col("size") - ROUNDING)
+    apart = F.col("component") != F.col("main")
+
+    def meet(x: DataFrame, y: DataFrame) -> DataFrame:
+        return x.alias("x").join(y.alias("y"), (F.col("x.run") == F.col("y.run")) & (F.col("x.component") != F.col("y.component"))
+                                 & (F.col("x.size") <= F.col("y.size"))
+                                 & (F.least("x.left", "y.left") >= both * (F.col("x.size") + F.col("y.size")) - ROUNDING)
+                                 ).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+    return meet(smaller.where(apart), rare).union(meet(smaller.where(~apart), rare.where(apart))).distinct()
+
+
 def with_similarity(pairs: DataFrame) -> DataFrame:
     """``a, b, similarity`` of pairs with the texts ``text`` and ``other``."""
     def compare(batches):
@@ -161,13 +219,22 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     signed = save(signed, "near-signatures")
     texts = save(signed.groupBy("key").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands")),
                  "near-texts")
-    pairs = save(candidate_pairs(texts.where("id is not null")), "near-pairs")
-    # Both joins ask for the same columns, so texts are dealt out by id only once.
     texts_of = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    compared = with_similarity(
-        pairs.join(texts_of.alias("x"), F.col("a") == F.col("x.id")).join(texts_of.alias("y"), F.col("b") == F.col("y.id"))
-        .select("a", "b", "x.text", F.col("y.text").alias("other")))
-    components = connected_components(compared.where(F.col("similarity") >= SIMILAR).select("a", "b"))
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        # Both joins ask for the same columns, so texts are dealt out by id only once.
+        compared = with_similarity(
+            pairs.join(texts_of.alias("x"), F.col("a") == F.col("x.id")).join(texts_of.alias("y"), F.col("b") == F.col("y.id"))
+            .select("a", "b", "x.text", F.col("y.text").alias("other")))
+        return compared.where(F.col("similarity") >= SIMILAR).select("a", "b")
+
+    shared = shared_buckets(texts.where("id is not null"))
+    components = save(connected_components(alike(save(candidate_pairs(shared), "near-pairs"))), "near-components")
+    unsettled = save(unsettled_texts(shared, components), "near-unsettled")
+    if not unsettled.isEmpty():
+        more = save(alike(save(pairs_by_rare_runs(texts_of.join(unsettled, "id")), "near-more-pairs")), "near-more")
+        if not more.isEmpty():
+            components = connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     classes = texts.select("key", "id").join(components, "id", "left").select("key", F.coalesce("component", "id").alias("class_id"))
     return signed.select("doc_id", "key").join(classes, "key").select("doc_id", "class_id")
 

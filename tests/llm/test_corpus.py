@@ -160,6 +160,13 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert len(got) == len(pairs) and {r["doc_id"]: r["class_id"] for r in got} == want
 
 
+def test_pairs_within_a_large_template_family_are_found(spark):
+    """Texts on one template are alike at 0.77, and two of them each time at 0.81."""
+    rows = [(k, f"{words_of(352)} {words_of(11, 1000 + 11 * (k // 2))} {words_of(41, 10000 + 41 * k)}") for k in range(600)]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {k: k - k % 2 for k in range(600)}
+
+
 def test_quality_rule_counts(docs):
     for r in quality_rules.measure(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
         text = r["text"] or ""

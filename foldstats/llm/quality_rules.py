@@ -4,9 +4,10 @@ A fixed cutoff, say for symbols per word, fits one kind of text and is wrong for
 another: source code, verse and tables all differ from news.  Here each measure
 is compared with the documents of the same language and source.  Quantile
 sketches of every measure are built per group; they have a fixed size and can be
-merged, so a group with few documents borrows the limits of its language, or of
-the whole corpus.  A document is dropped when a measure lies far outside the
-middle half of its group.
+merged into those of a language and of the whole corpus.  A group's quartiles are
+drawn towards its language's, and those towards the corpus's, the more the fewer
+documents there are, so no single document more changes the limits by a leap.  A
+document is dropped when a measure lies far outside the middle half of its group.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from foldstats.llm.common import SPACE, let, read_table, save
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_GROUP = 500  # documents, for limits of the group's own
+BORROWED = 30  # documents that the wider group counts for in a group's quartiles
 SPREAD = 5.0  # times the middle half's width that a measure may lie above or below it
 # What a measure may differ from its group's middle half in any case.
 MEASURES = {
@@ -113,11 +114,15 @@ def adaptive_limits(rates: DataFrame) -> DataFrame:
     languages, corpus = merged("lang").alias("l"), merged().alias("c")
     own = groups.alias("g")
     wide = own.join(languages, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(corpus))  # one row
+
+    def quartile(m: str, q: float) -> Column:
+        own, language, all_ = (F.kll_sketch_get_quantile_double(F.col(f"{x}.{m}"), F.lit(q)) for x in "glc")
+        wider = (F.col("l.n") * language + BORROWED * all_) / (F.col("l.n") + BORROWED)
+        return (F.col("g.n") * own + BORROWED * wider) / (F.col("g.n") + BORROWED)
+
     limits = []
     for m, slack in MEASURES.items():
-        sketch = (F.when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{m}"))
-                  .when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{m}")).otherwise(F.col(f"c.{m}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (quartile(m, q) for q in (0.25, 0.75))
         room = F.greatest(SPREAD * (high - low), F.lit(slack))
         limits += [(low - room).alias(f"low_{m}"), (high + room).alias(f"high_{m}")]
     return wide.select("g.lang", "g.source", *limits)

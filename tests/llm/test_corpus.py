@@ -178,6 +178,17 @@ def test_quality_rule_counts(docs):
             len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again))
 
 
+def test_small_source_is_judged_by_its_own_form(spark):
+    """Tables beside much prose are kept in a small source as in a larger one; in a source of prose they are not."""
+    def table(k):
+        return words_of(80, 90 * k).replace(" ", " | ")
+
+    rows = [(k, words_of(80, 90 * k), "en", "news", 0, "", "") for k in range(3000)] + [(3000, table(3000), "en", "news", 0, "", "")]
+    rows += [(4000 + k, table(k), "en", "small" if k < 60 else "larger", 0, "", "") for k in range(660)]
+    dropped = quality_rules.filter_quality(spark.createDataFrame(rows, COLUMNS)).where("not kept").collect()
+    assert [r["doc_id"] for r in dropped] == [3000]
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
 def test_tokens_match_the_tokenizer(spark, docs, tmp_path):
     from tokenizers import Tokenizer

@@ -16,7 +16,7 @@ bit, one may be counted in vain, but none is missed.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -37,6 +37,7 @@ FILTER_BITS = 27  # the bit table has 2 ** 27 bits, 16 MB
 BURST = 2_000  # phrases in a table
 ENTRIES = 1_000_000  # phrases in a task's tries before they are handed on
 ID = 4  # bytes of a word id
+BLOCK_BYTES = 1 << 21  # of text looked at together
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))  # end a piece of text
 _ENDS = _BREAKS | np.isin(np.arange(256), list(b" \t"))  # end a word
@@ -115,15 +116,18 @@ class Counts:
         return sum(t.size for t in self.tries.values()) > ENTRIES
 
     def handed_on(self) -> Iterator[pa.RecordBatch]:
-        words = [w.decode() for w in self.ids]
+        words = pa.array(list(self.ids), pa.binary()).cast(pa.string())
         for lang, trie in self.tries.items():
-            rows = []
-            for phrase, n in trie.phrases():
-                said = [words[i] for i in np.frombuffer(phrase, "u4").tolist()]
-                rows.append((lang, " ".join(said[:2]), " ".join(said), n))
-            rows.sort()
-            for at in range(0, len(rows), 50_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[at : at + 50_000])], names=["lang", "prefix", "phrase", "n"])
+            by_length: dict[int, list] = defaultdict(list)
+            for found in trie.phrases():
+                by_length[len(found[0])].append(found)
+            for length, found in by_length.items():
+                phrases, n = zip(*found)
+                ids = np.frombuffer(b"".join(phrases), "u4").reshape(len(n), -1)
+                said = [words.take(pa.array(ids[:, k])) for k in range(length // ID)]
+                prefix, phrase = (pc.binary_join_element_wise(*part, " ") for part in (said[:2], said))
+                run = pa.table({"lang": pa.array([lang]).take(pa.array(np.zeros(len(n), int))), "prefix": prefix, "phrase": phrase, "n": pa.array(n, pa.int64())})
+                yield from run.sort_by("phrase").to_batches(max_chunksize=50_000)
 
 
 def _slots(hashes: np.ndarray, lang: np.ndarray) -> np.ndarray:
@@ -172,7 +176,7 @@ def count_phrases(texts: DataFrame, shortest: int, longest: int, frequent: DataF
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, counts = Splitter(_ENDS), Counts()
         for batch in batches:
-            for block in in_blocks(batch.column("text")):
+            for block in in_blocks(batch.column("text"), BLOCK_BYTES):
                 rows = batch.slice(block.start, block.stop - block.start)
                 words = split(pc.ascii_lower(rows.column("text")))
                 if not len(words.hashes):

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldstats.llm.common import read_table
+from foldstats.llm.common import read_table, save
 
 RUN = 3
 SHIFT = 8  # words put in or left out at one place
@@ -93,7 +93,8 @@ def template_runs(spark: SparkSession, phrases: Mapping[str, Sequence[str]], not
     rows = [(label, text, least) for texts, least in ((phrases, 1.0), (notices, COVERED)) for label, all_of in texts.items() for text in all_of]
     if short := [text for _, text, _ in rows if len(text.split()) < RUN]:
         raise ValueError(f"wordings need {RUN} words or more: {short}")
-    templates = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "template int, label string, text string, least double")
+    values = [F.struct(*map(F.lit, (i, *row))) for i, row in enumerate(rows)]
+    templates = spark.range(1).select(F.inline(F.array(*values))).toDF("template", "label", "text", "least")
     return (
         templates.withColumn("words", words_of(F.col("text")))
         .select("template", "label", "least", F.size("words").alias("size"), F.posexplode_outer(_runs(F.col("words"))).alias("place", "run"))
@@ -108,6 +109,7 @@ def vote(keyed: DataFrame, templates: DataFrame) -> DataFrame:
         .where(F.col(f"run.w{RUN - 1}").isNotNull()).withColumn("hash", _run_hash())
     )
     hits = runs.alias("d").join(templates.alias("t"), (F.col("d.hash") == F.col("t.hash")) & (F.col("d.run") == F.col("t.run")))
+    hits = hits.repartition("_id", "_text")  # all further steps work within a text
     # A set, since the same row may be in the table several times.
     return hits.groupBy("_id", "_text", "template", "label", "least", "size", (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.collect_set("place").alias("places"))
@@ -149,8 +151,8 @@ def with_licenses(
     """
     keyed = docs.drop("licenses").withColumns({"_id": F.col("doc_id"), "_text": F.xxhash64("text")})
     spans = merge_diagonals(vote(keyed.select("_id", "_text", "text"), template_runs(docs.sparkSession, phrases, notices)))
-    found = spans.groupBy("_id", "_text").agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "last_word", "label", "score", "exact"))).alias("licenses"))
+    found = save(spans.groupBy("_id", "_text").agg(
+        F.sort_array(F.collect_list(F.struct("first_word", "last_word", "label", "score", "exact"))).alias("licenses")), "licenses")
     d, f = keyed.alias("d"), found.alias("f")
     same = F.col("d._id").eqNullSafe(F.col("f._id")) & (F.col("d._text") == F.col("f._text"))
     return d.join(f, same, "left").select("d.*", F.coalesce("f.licenses", F.array().cast(found.schema["licenses"].dataType)).alias("licenses")).drop("_id", "_text")

@@ -104,10 +104,10 @@ class Splitter:
         return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets), sums, scale)
 
 
-def in_blocks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of texts of about ``BLOCK_BYTES``; a longer text is a block of its own."""
+def in_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of texts of about ``size`` bytes; a longer text is a block of its own."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    block = np.cumsum(sizes) // BLOCK_BYTES
+    block = np.cumsum(sizes) // size
     cuts = np.flatnonzero(np.diff(block, prepend=-1))
     for a, b in zip(cuts, [*cuts[1:], len(texts)]):
         yield slice(int(a), int(b))

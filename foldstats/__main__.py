@@ -17,6 +17,12 @@ Commands (every path is an argument):
 * ``annotate --tables DIR --run-dir DIR --timeout S -- CMD ARG ...`` - run the
   search tool (``{input}``, ``{prefix}``, ``{tmp}`` placeholders) on every
   taken structure file and write statuses, quarantine and reports.
+* ``finish --tables DIR --run-dir DIR`` - search what a stopped run has left
+  open; started again with the same run folder, it goes on where it stopped.
+* ``parse-folder --folder NAME=DIR ...`` - write a ``.parsed`` report beside
+  every hit file of plain folders.
+* ``collate-folder --folder DIR --out FILE`` and ``summarize-folders --folder
+  NAME=DIR ... --out DIR`` - the same tables as above from plain folders of reports.
 * ``query NAME --tables DIR [--out DIR]`` - run one job of
   :mod:`foldstats.plans.jobs` and show it, or write it as Parquet.
 """
@@ -53,6 +59,17 @@ def _parser() -> argparse.ArgumentParser:
     annotate.add_argument("--run-dir", required=True)
     annotate.add_argument("--timeout", type=float, default=3600.0)
     annotate.add_argument("argv", nargs=argparse.REMAINDER)
+    finish = sub.add_parser("finish", help="finish a stopped annotation run")
+    finish.add_argument("--tables", required=True)
+    finish.add_argument("--run-dir", required=True)
+    for name, text in (("parse-folder", "reports beside the hit files of plain folders"), ("summarize-folders", "summaries of folders of reports")):
+        cmd = sub.add_parser(name, help=text)
+        cmd.add_argument("--folder", required=True, nargs="+", metavar="NAME=DIR")
+        if name == "summarize-folders":
+            cmd.add_argument("--out", required=True)
+    cmd = sub.add_parser("collate-folder", help="collated CSV of a folder of reports")
+    cmd.add_argument("--folder", required=True)
+    cmd.add_argument("--out", required=True)
     query = sub.add_parser("query", help="run one job and show or write its result")
     query.add_argument("name")
     query.add_argument("--tables", required=True)
@@ -63,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"foldstats-{args.command}")
-    from foldstats.plans import exports, jobs
+    from foldstats.plans import exports, finish, folders, jobs
 
     if args.command == "collate":
         wrote = exports.export_collated_reports(spark, args.tables, args.out, args.dataset)
@@ -91,6 +108,14 @@ def main(argv: list[str] | None = None) -> int:
         status = tools.annotate_structures(jobs.Store(spark, args.tables).taken(), command, args.run_dir,
                                            timeout_s=args.timeout)
         status.groupBy("status").count().show()
+    elif args.command == "finish":
+        finish.finish_run(spark, args.tables, args.run_dir).groupBy("searched", "status").count().show()
+    elif args.command == "parse-folder":
+        folders.parse_folders(spark, dict(f.split("=", 1) for f in args.folder)).groupBy("dataset").count().show()
+    elif args.command == "collate-folder":
+        folders.collate_folder(spark, args.folder, args.out)
+    elif args.command == "summarize-folders":
+        folders.summarize_folders(spark, dict(f.split("=", 1) for f in args.folder), args.out)
     elif args.command == "query":
         job = getattr(jobs, args.name.replace("-", "_"), None)
         if job is None or not callable(job) or args.name.startswith("_"):

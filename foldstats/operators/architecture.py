@@ -43,7 +43,7 @@ def _covered(hits: Column, length: Column) -> Column:
         _number(F.regexp_extract(p, pattern, 1)).alias("start"), _number(F.regexp_extract(p, pattern, 2)).alias("end")))
     ranges = F.filter(ranges, lambda r: r["start"] <= r["end"])
     inside = F.transform(ranges, lambda r: F.struct(
-        F.greatest(r["start"], F.lit(1)).cast("int").alias("start"), F.least(r["end"], length).cast("int").alias("end")))
+        F.least(F.greatest(r["start"], F.lit(1)), length + 1).cast("int").alias("start"), F.least(r["end"], length).cast("int").alias("end")))
     merged = merge_ranges(F.filter(inside, lambda r: r["start"] <= r["end"]))
     return F.aggregate(merged, F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"] + 1)
 

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from foldstats.operators import architecture, reports, tools
+from foldstats.operators import architecture, reports, search, tools
 from foldstats.operators.hits import parse_hit_files
 from foldstats.plans import jobs
 
@@ -51,6 +51,17 @@ def test_each_residue_counts_once(spark):
     assert got == {"human": (3, 110, 20, 20 + 11 + 3, 110 - 54, 20 / 110), "yeast": (1, 0, 0, 0, 0, 0.0)}
 
 
+def test_residue_numbers_beyond_any_chain(spark):
+    far = "1-4,3000000000-3000000009,7-99999999999999999999999999"
+    hits = spark.createDataFrame([("human", "s", 0, [(2, 1.0, "1.10", False, far)])],
+                                 "dataset string, structure_id string, n_bad long, hits array<struct<line_no: int, plddt: double, cath_id: string, error: boolean, chopping: string>>")
+    lengths = spark.createDataFrame([("s", "human", 10)], "structure_id string, dataset string, n_residues int")
+    assert architecture.residue_coverage(hits, lengths).collect()[0]["classified"] == 4 + 4
+    domains = spark.createDataFrame([(1, "human", "s", far)], "query_id long, dataset string, structure_id string, chopping string")
+    got = search.structure_domain_coverage(domains).collect()[0]
+    assert got["bad_ranges"] == 2 and 4 in tuple(got)
+
+
 def test_report_differences(spark):
     def path(name):
         return f"/data/proteomes/human/reports/{name}.parsed"

@@ -11,19 +11,23 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldstats.llm.common import read_table
-from foldstats.llm.tokens import RUNS, load, read_tokenizer, remembered_runs
+from foldstats.llm.tokens import BLOCK_BYTES, cut, load, remembered_pieces, shared_tokenizer
+from foldstats.llm.words import in_blocks
 
 
-def whole_tokens(tokenizer_text: str) -> list[str]:
+def whole_tokens(tokenizer_text: str, kinds: np.ndarray) -> list[str]:
     """Vocabulary strings that are one piece of text and encode alone to one token."""
     tokenizer, special = load(tokenizer_text)
     strings = [tokenizer.decode([i], skip_special_tokens=False) for i in range(tokenizer.get_vocab_size())]
-    strings = [s for s in dict.fromkeys(strings) if s and RUNS.fullmatch(s) and s not in special]
+    strings = [s for s in dict.fromkeys(strings) if s and s not in special]
+    first = cut(pa.array(strings), kinds, np.zeros(len(strings), bool))[1]
+    strings = [s for s, n in zip(strings, np.diff(first)) if n == 1]
     encoded = tokenizer.encode_batch(strings, add_special_tokens=False)
     return [s for s, e in zip(strings, encoded) if len(e.ids) == 1]
 
@@ -34,15 +38,19 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     No special tokens are added; a null text counts as empty, with 0 tokens.  A
     column ``n_tokens`` of ``docs`` is replaced, all others stay.
     """
-    text = read_tokenizer(tokenizer_path)
-    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": text, "known": dict.fromkeys(whole_tokens(text), 1)})
+    tokenizer = shared_tokenizer(tokenizer_path)
+    known = dict.fromkeys(whole_tokens(tokenizer["tokenizer"], tokenizer["kinds"]), 1)
+    shared = docs.sparkSession.sparkContext.broadcast({**tokenizer, "known": known})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = remembered_runs(shared.value, len)
+        pieces = remembered_pieces(shared.value, len)
         for batch in batches:
-            n = [sum(counts.of(t.as_py() or "")) for t in batch.column("text")]
-            rows = [batch.column(c) for c in kept] + [pa.array(n, pa.int64())]
-            yield pa.RecordBatch.from_arrays(rows, names=[*kept, "n_tokens"])
+            for part in in_blocks(batch.column("text"), BLOCK_BYTES):
+                rows = batch.slice(part.start, part.stop - part.start)
+                lengths, said, first = pieces.of(rows.column("text"))
+                upto = np.concatenate([[0], np.cumsum(np.array(lengths, np.int64)[said])])
+                columns = [rows.column(c) for c in kept] + [pa.array(np.diff(upto[first]))]
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, "n_tokens"])
 
     docs = docs.drop("n_tokens")
     kept = docs.columns

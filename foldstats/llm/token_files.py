@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldstats.llm.common import read_table
-from foldstats.llm.tokens import read_tokenizer, remembered_runs
+from foldstats.llm.tokens import BLOCK_BYTES, remembered_pieces, shared_tokenizer
+from foldstats.llm.words import in_blocks
 from foldstats.session import new_run_dir
 
 ORC_OPTIONS = {
@@ -41,15 +42,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     alone.  Texts are put in order before they are encoded, so nothing is
     encoded twice.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast({"tokenizer": read_tokenizer(tokenizer_path)})
+    tokenizer = docs.sparkSession.sparkContext.broadcast(shared_tokenizer(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = remembered_runs(tokenizer.value, lambda ids: np.array(ids, "<i4").tobytes())
+        pieces = remembered_pieces(tokenizer.value, lambda ids: np.array(ids, "<i4").tobytes())
         end = np.array([end_id], "<i4").tobytes()
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                texts = [b"".join(runs.of(t.as_py() or "")) + end for t in rows.column("text")]
+            for part in in_blocks(batch.column("text"), BLOCK_BYTES):
+                rows = batch.slice(part.start, part.stop - part.start)
+                values, said, first = pieces.of(rows.column("text"))
+                encoded = list(map(values.__getitem__, said.tolist()))
+                texts = [b"".join(encoded[a:b]) + end for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
                 lengths = np.array([len(t) // 4 for t in texts], "i4")
                 ids = pa.array(np.frombuffer(b"".join(texts), "<i4"))
                 offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype("i4"))

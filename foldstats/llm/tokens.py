@@ -1,10 +1,9 @@
 """Encoding texts with a byte-level BPE tokenizer, piece by piece.
 
-A byte-level BPE tokenizer first cuts a text into small pieces and then merges
-the bytes of each piece on its own, which is the slow part.  The cuts before
-and after a run of non-blank characters depend on that run alone, so a text's
-tokens are those of its runs in turn, and each different run needs to be
-merged only once.
+A byte-level BPE tokenizer first cuts a text into pieces (pre-tokens), such as a
+word with the blank before it, and then merges the bytes of each piece on its
+own, which is the slow part.  Here many texts are cut at once, by comparing the
+kinds of neighbouring characters, and each different piece is merged only once.
 """
 
 from __future__ import annotations
@@ -12,15 +11,36 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable
+import unicodedata
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # White space as Unicode defines it, on which the tokenizers' pattern cuts.
-_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A run takes one blank before it along; of other blanks, the last before a
-# run stands alone.
-RUNS = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
-# Different runs a process remembers before it starts afresh.
+_BLANKS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+# What may follow an apostrophe that begins a piece, and ends the piece then.
+_CONTRACTIONS = ["s", "t", "m", "d", "re", "ve", "ll"]
+OTHER, LETTER, NUMBER, BLANK, UNSURE = range(5)
+# Different pieces a process remembers before it starts afresh, and the longest of them.
 REMEMBERED = 800_000
+LONGEST_REMEMBERED = 100
+BLOCK_BYTES = 1 << 21  # of text cut at once
+
+
+def character_kinds() -> np.ndarray:
+    """The kind of every character by its code point.
+
+    Unicode grows, and a tokenizer may know an older version than Python.
+    Characters that were of another kind in an early version are UNSURE.
+    """
+    kinds = {"L": LETTER, "N": NUMBER}
+    now, early = (np.array([kinds.get(of.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
+                  for of in (unicodedata, unicodedata.ucd_3_2_0))
+    found = np.where(now == early, now, UNSURE).astype(np.uint8)
+    found[[ord(c) for c in _BLANKS]] = BLANK
+    return found
 
 
 def read_tokenizer(path: str) -> str:
@@ -42,40 +62,80 @@ def load(text: str):
     return Tokenizer.from_str(text), [t["content"] for t in json.loads(text)["added_tokens"]]
 
 
-class Runs:
-    """What each run of a text encodes to, ``value(ids)``; runs not yet known are merged by the tokenizer."""
+def cut(texts: pa.Array, kinds: np.ndarray, whole: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts in order, and the index of each text's first piece.
 
-    def __init__(self, tokenizer_text: str, value, known=()):
+    Texts marked in ``whole``, and those with characters of an unsure kind, are
+    one piece each.  Null texts have none.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    at = np.flatnonzero(data & 0xC0 != 0x80)  # the first byte of every character
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    first = np.searchsorted(at, offsets - offsets[0])  # the first character of every text
+    kind = kinds[points]
+    begins = np.zeros(len(points) + 4, bool)  # room for looking ahead
+    begins[first] = True
+    of_text = begins.copy()
+    blank = np.concatenate([kind == BLANK, np.zeros(4, bool)])
+    ahead = np.concatenate([points, np.zeros(4, points.dtype)])
+    # A new kind begins a piece, and so does the last of several blanks before
+    # something else; but what follows a space belongs to it.
+    begins[1 : len(kind)] |= (kind[1:] != kind[:-1]) & ((ahead[: len(kind) - 1] != 0x20) | of_text[1 : len(kind)])
+    begins[: len(kind)] |= blank[: len(kind)] & ~blank[1 : len(kind) + 1] & ~of_text[1 : len(kind) + 1]
+    apostrophes = np.flatnonzero(begins[: len(kind)] & (points == 0x27))
+    for ending in _CONTRACTIONS:
+        fits = [(ahead[apostrophes + k] == ord(c)) & ~of_text[apostrophes + k] for k, c in enumerate(ending, 1)]
+        found = apostrophes[reduce(np.logical_and, fits)]
+        begins[found + 1] = False
+        begins[found + 1 + len(ending)] = True
+    whole = whole | (np.diff(np.concatenate([[0], np.cumsum(kind == UNSURE)])[first]) > 0)
+    if whole.any():
+        begins[: len(kind)] &= ~np.repeat(whole, np.diff(first)) | of_text[: len(kind)]
+    starts = np.flatnonzero(begins[: len(kind)])
+    bounds = np.append(at[starts], len(data))
+    pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data))
+    return pieces.dictionary_encode(), np.searchsorted(starts, first)
+
+
+class Pieces:
+    """What each piece of text encodes to, ``value(ids)``; pieces not yet known are merged by the tokenizer."""
+
+    def __init__(self, tokenizer_text: str, kinds: np.ndarray, value, known=()):
         self.tokenizer, self.special = load(tokenizer_text)
-        self.value, self.known, self.values = value, known, dict(known)
-
-    def ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.kinds, self.value, self.known, self.values = kinds, value, known, dict(known)
 
-    def of(self, text: str) -> Iterable:
-        """The values of the runs of ``text`` in order.
+    def of(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
+        """The values of the different pieces of ``texts``, which of them make up the texts, and where each text begins.
 
         A text that holds one of the tokenizer's special strings is encoded as
-        a whole, because such a string may begin or end within a run.
+        a whole, because such a string may begin or end within a piece.
         """
-        if any(s in text for s in self.special):
-            return [self.value(self.ids(text))]
+        special = pc.match_substring_regex(pc.fill_null(texts, ""), "|".join(map(re.escape, self.special)) or "$^")
+        pieces, first = cut(texts, self.kinds, special.to_numpy(zero_copy_only=False))
+        strings = pieces.dictionary.to_pylist()
         if len(self.values) > REMEMBERED:
             self.values = dict(self.known)
-        runs = RUNS.findall(text)
-        if new := list(set(runs).difference(self.values)):
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.values.update(zip(new, (self.value(e.ids) for e in encoded)))
-        return map(self.values.__getitem__, runs)
+        new = [s for s in strings if s not in self.values]
+        found = dict(zip(new, (self.value(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        values = [found[s] if s in found else self.values[s] for s in strings]
+        self.values.update((s, v) for s, v in found.items() if len(s) <= LONGEST_REMEMBERED)
+        return values, pieces.indices.to_numpy(), first
+
+
+def shared_tokenizer(path: str) -> dict:
+    """What tasks need to encode texts, to be broadcast; its size is the vocabulary's."""
+    return {"tokenizer": read_tokenizer(path), "kinds": character_kinds()}
 
 
-def remembered_runs(shared: dict, value) -> Runs:
-    """The runs that this worker process knows, those of its earlier tasks included.
+def remembered_pieces(shared: dict, value) -> Pieces:
+    """The pieces that this worker process knows, those of its earlier tasks included.
 
-    ``shared`` is the value of a broadcast, with the ``tokenizer`` file's text
-    and perhaps ``known`` runs.  A process keeps its copy from task to task, so
+    ``shared`` is the value of a broadcast of :func:`shared_tokenizer`, perhaps
+    with ``known`` pieces.  A process keeps its copy from task to task, so
     what is put there is found again; a new process starts afresh.
     """
-    if "runs" not in shared:
-        shared["runs"] = Runs(shared["tokenizer"], value, shared.get("known", ()))
-    return shared["runs"]
+    if "pieces" not in shared:
+        shared["pieces"] = Pieces(shared["tokenizer"], shared["kinds"], value, shared.get("known", ()))
+    return shared["pieces"]

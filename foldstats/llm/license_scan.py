@@ -74,41 +74,41 @@ NOTICES = {
 
 
 def words_of(text: Column) -> Column:
-    """The words of ``text``, with A to Z in lower case and all other characters as they are."""
+    """The words of ``text``, with A to Z in lower case and all other characters as they are; none for a null text."""
     ascii_only = F.octet_length(text) == F.char_length(text)
-    return F.regexp_extract_all(F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER)), F.lit(WORD), F.lit(0))
+    lower = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+    return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
-def _runs(words: Column) -> Column:
-    """Every word together with the next ones; null where the text ends."""
-    return F.arrays_zip(*[F.slice(words, k + 1, F.greatest(F.size(words) - k, F.lit(0))).alias(f"w{k}") for k in range(RUN)])
+def _with_runs(texts: DataFrame) -> DataFrame:
+    """``texts`` with a row for each run of words in ``words``: the ``place`` of its first word, the words ``w0, w1, ...`` and their ``hash``.
 
-
-def _run_hash() -> Column:
-    return F.xxhash64(*[F.col(f"run.w{k}") for k in range(RUN)])
+    The later words are fetched from the array by their places, so a run costs
+    no copies.  The outer form keeps Spark from splitting every text a second
+    time to see whether it has words at all.
+    """
+    runs = texts.select("*", F.posexplode_outer("words").alias("place", "w0"))
+    for k in range(1, RUN):
+        runs = runs.withColumn(f"w{k}", F.get("words", F.col("place") + k))
+    return runs.where(F.col(f"w{RUN - 1}").isNotNull()).withColumn("hash", F.xxhash64(*[f"w{k}" for k in range(RUN)])).drop("words")
 
 
 def template_runs(spark: SparkSession, phrases: Mapping[str, Sequence[str]], notices: Mapping[str, Sequence[str]]) -> DataFrame:
-    """``template, label, least, size, place, run, hash``: all runs of the wordings, and where each is in its own."""
+    """``template, label, least, size`` and all runs of the wordings."""
     rows = [(label, text, least) for texts, least in ((phrases, 1.0), (notices, COVERED)) for label, all_of in texts.items() for text in all_of]
     if short := [text for _, text, _ in rows if len(text.split()) < RUN]:
         raise ValueError(f"wordings need {RUN} words or more: {short}")
     values = [F.struct(*map(F.lit, (i, *row))) for i, row in enumerate(rows)]
     templates = spark.range(1).select(F.inline(F.array(*values))).toDF("template", "label", "text", "least")
-    return (
-        templates.withColumn("words", words_of(F.col("text")))
-        .select("template", "label", "least", F.size("words").alias("size"), F.posexplode_outer(_runs(F.col("words"))).alias("place", "run"))
-        .where(F.col(f"run.w{RUN - 1}").isNotNull()).withColumn("hash", _run_hash())
-    )
+    words = words_of(F.col("text"))
+    return _with_runs(templates.select("template", "label", "least", F.size(words).alias("size"), words.alias("words")))
 
 
 def vote(keyed: DataFrame, templates: DataFrame) -> DataFrame:
     """One row per text (``_id``, ``_text``), template and diagonal, with the template's places that voted for it."""
-    runs = (
-        keyed.select("_id", "_text", F.posexplode_outer(_runs(words_of(F.col("text")))).alias("at", "run"))
-        .where(F.col(f"run.w{RUN - 1}").isNotNull()).withColumn("hash", _run_hash())
-    )
-    hits = runs.alias("d").join(templates.alias("t"), (F.col("d.hash") == F.col("t.hash")) & (F.col("d.run") == F.col("t.run")))
+    runs = _with_runs(keyed.select("_id", "_text", words_of(F.col("text")).alias("words"))).withColumnRenamed("place", "at")
+    same = [F.col(f"d.{c}") == F.col(f"t.{c}") for c in ("hash", *[f"w{k}" for k in range(RUN)])]
+    hits = runs.alias("d").join(templates.alias("t"), same)
     hits = hits.repartition("_id", "_text")  # all further steps work within a text
     # A set, since the same row may be in the table several times.
     return hits.groupBy("_id", "_text", "template", "label", "least", "size", (F.col("at") - F.col("place")).alias("diagonal")).agg(

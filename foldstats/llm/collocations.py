@@ -4,8 +4,8 @@ Tasks count phrases in a trie of word ids.  Its top is made of nodes, one for
 each first word; below them lie plain hash tables from the rest of a phrase to its
 count.  A table that grows large bursts into a node with a table for each next
 word, so that the trie is deep only where the language is.  A full trie is handed
-on subtree by subtree, each a sorted run of phrases with one first word, and the
-runs of all tasks are merged by the first words.
+on subtree by subtree: one row has a first word, and a sorted run of all that
+follows it.  The runs of all tasks are merged by the first words.
 
 A phrase is at most as frequent as any part of it.  So words are counted first,
 then pairs of frequent words, then longer phrases of frequent pairs.  What is
@@ -35,13 +35,16 @@ TOP = 2_000
 NO_LANGUAGE = "und"
 FILTER_BITS = 27  # the bit table has 2 ** 27 bits, 16 MB
 BURST = 2_000  # phrases in a table
-ENTRIES = 1_000_000  # phrases in a task's tries before they are handed on
+ENTRIES = 300_000  # phrases in a task's tries before they are handed on
 ID = 4  # bytes of a word id
 BLOCK_BYTES = 1 << 21  # of text looked at together
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))  # end a piece of text
 _ENDS = _BREAKS | np.isin(np.arange(256), list(b" \t"))  # end a word
-PHRASES = "lang string, prefix string, phrase string, n bigint"
+# A common first word has many phrases; its subtree is split by a hash of the next word.
+# Words by themselves have no first word before them and are split further.
+SPLIT, SPLIT_WORDS = 16, 256
+RUNS = "lang string, head string, part int, rests string, counts array<bigint>"
 
 
 class Node(dict):
@@ -117,17 +120,31 @@ class Counts:
 
     def handed_on(self) -> Iterator[pa.RecordBatch]:
         words = pa.array(list(self.ids), pa.binary()).cast(pa.string())
+        hashes = np.array([zlib.crc32(w) for w in self.ids], np.int64)
         for lang, trie in self.tries.items():
             by_length: dict[int, list] = defaultdict(list)
             for found in trie.phrases():
                 by_length[len(found[0])].append(found)
-            for length, found in by_length.items():
-                phrases, n = zip(*found)
-                ids = np.frombuffer(b"".join(phrases), "u4").reshape(len(n), -1)
-                said = [words.take(pa.array(ids[:, k])) for k in range(length // ID)]
-                prefix, phrase = (pc.binary_join_element_wise(*part, " ") for part in (said[:2], said))
-                run = pa.table({"lang": pa.array([lang]).take(pa.array(np.zeros(len(n), int))), "prefix": prefix, "phrase": phrase, "n": pa.array(n, pa.int64())})
-                yield from run.sort_by("phrase").to_batches(max_chunksize=50_000)
+            for found in by_length.values():
+                yield from self._runs(lang, found, words, hashes).to_batches(max_chunksize=10_000)
+
+    def _runs(self, lang: str, found: list[tuple[bytes, int]], words: pa.Array, hashes: np.ndarray) -> pa.Table:
+        """Phrases of one length as sorted runs, one row for each first word and part of its subtree."""
+        phrases, n = zip(*found)
+        ids = np.frombuffer(b"".join(phrases), "u4").reshape(len(n), -1)
+        said = [words.take(pa.array(ids[:, k])) for k in range(ids.shape[1])]
+        alone = len(said) == 1
+        head = pa.array([""]).take(pa.array(np.zeros(len(n), int))) if alone else said.pop(0)
+        part = hashes[ids[:, 0 if alone else 1]] % (SPLIT_WORDS if alone else SPLIT)
+        table = pa.table({"head": head, "part": pa.array(part.astype("i4")), "rest": pc.binary_join_element_wise(*said, " "), "n": pa.array(n, pa.int64())})
+        table = table.sort_by([("head", "ascending"), ("part", "ascending"), ("rest", "ascending")]).combine_chunks()
+        code, part = table["head"].combine_chunks().dictionary_encode().indices.to_numpy(), table["part"].to_numpy()
+        starts = np.flatnonzero(np.append(True, (np.diff(code) != 0) | (np.diff(part) != 0)))
+        bounds = pa.array(np.append(starts, len(n)).astype("i4"))
+        rests, counts = (pa.ListArray.from_arrays(bounds, table[c].combine_chunks()) for c in ("rest", "n"))
+        first = table.take(pa.array(starts))
+        return pa.table({"lang": pa.array([lang] * len(starts)), "head": first["head"], "part": first["part"],
+                         "rests": pc.binary_join(rests, "\n"), "counts": counts})
 
 
 def _slots(hashes: np.ndarray, lang: np.ndarray) -> np.ndarray:
@@ -201,8 +218,10 @@ def count_phrases(texts: DataFrame, shortest: int, longest: int, frequent: DataF
                     counts = Counts()
         yield from counts.handed_on()
 
-    # The first two words keep the phrases of a common word apart from each other.
-    return texts.mapInArrow(count, PHRASES).repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+    runs = texts.mapInArrow(count, RUNS).repartition("lang", "head", "part")
+    merged = runs.select("lang", "head", "part", F.inline_outer(F.arrays_zip(F.split("rests", "\n").alias("rest"), F.col("counts").alias("n")))).toDF(
+        "lang", "head", "part", "rest", "n").groupBy("lang", "head", "part", "rest").agg(F.sum("n").alias("n"))
+    return merged.select("lang", F.when(F.col("head") == "", F.col("rest")).otherwise(F.concat_ws(" ", "head", "rest")).alias("phrase"), "n")
 
 
 def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[DataFrame, DataFrame]:

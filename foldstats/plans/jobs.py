@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldstats import layout
 from foldstats.operators import hits as hit_ops
-from foldstats.operators import architecture, cif, listing, outputs, reports, runs, search, summaries
+from foldstats.operators import architecture, chains, cif, listing, outputs, reports, runs, search, summaries
 from foldstats.session import configure, shared_dir
 from foldstats.sources import tables as t
 
@@ -421,6 +421,14 @@ def novel_fold_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.novel_fold_families(_domains(s), _library(s))
 
 
+def iterative_domain_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domains of the listed structures' chains, searched again until the residues left over match nothing."""
+    s = Store(spark, tables_dir)
+    listed = s.taken().select("dataset", "structure_id")
+    segments = s.read(t.CHAIN_SEGMENTS).join(listed, ["dataset", "structure_id"], "left_semi")
+    return chains.iterative_domain_search(segments, s.read(t.LIBRARY_DOMAINS, "target_id", "cath_id", "n_residues", "embedding"))
+
+
 def embedding_annotation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structures annotated by the nearest library class of each domain."""
     s = Store(spark, tables_dir)

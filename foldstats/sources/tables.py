@@ -17,6 +17,7 @@ CIF_FILES = "cif_files"
 DOMAIN_EMBEDDINGS = "domain_embeddings"
 LIBRARY_DOMAINS = "library_domains"
 STRUCTURE_LENGTHS = "structure_lengths"
+CHAIN_SEGMENTS = "chain_segments"
 
 # Declared column types of each table.
 SCHEMAS = {
@@ -37,6 +38,10 @@ SCHEMAS = {
         "embedding array<float>"
     ),
     STRUCTURE_LENGTHS: "structure_id string, dataset string, n_residues int",
+    CHAIN_SEGMENTS: (
+        "segment_id bigint, dataset string, structure_id string, first_residue int, "
+        "last_residue int, embedding array<float>"
+    ),
 }
 
 

@@ -113,6 +113,32 @@ def test_term_that_only_stands_by_an_address_is_found(spark):
     assert not found[100]["spans"]
 
 
+def test_name_far_from_the_address_is_found(spark):
+    """The name heads the text and the address closes it; copies and shared passages prove nothing."""
+    def letters(n, start):
+        return " ".join("".join(chr(97 + int(d)) for d in str(10**5 + (start + k) * 7919 % 99991)) for k in range(n))
+
+    rows = [(k, f"Zanzibert {letters(300, 400 * k)} jo@example.org") for k in range(8)]
+    rows += [(10 + k, f"Quirinalia {letters(80, 9000)} ann@example.org") for k in range(8)]  # copies of one text
+    rows += [(20 + k, f"{letters(30, 20000 + 99 * k)} {letters(60, 30000)} bo@example.org {letters(30, 40000 + 99 * k)}") for k in range(8)]
+    rows += [(k, letters(5, 5 * k + 50000)) for k in range(1000, 6000)] + [(300, "so zanzibert and quirinalia said"), (None, "zanzibert jo@example.org")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: [s["value"] for s in r["spans"]] for r in privacy.find_personal_data(table).collect()}
+    assert found[300] == ["zanzibert"] and found[2] == ["Zanzibert", "jo@example.org"] and found[None] == ["jo@example.org"]
+    assert found[12] == ["ann@example.org"] and found[2000] == []
+    assert len(found[22]) <= 1 + 2 * privacy.NEIGHBOURS  # words at the passage's ends have changing neighbours
+
+
+def test_text_with_very_many_addresses(spark):
+    n = 40_000
+    text = " ".join(f"é a{k}@example.org" for k in range(n))
+    table = spark.createDataFrame([(1, text, "mine", "yours")], "doc_id long, text string, spans string, entities string")
+    row = privacy.with_entities(table.drop("entities")).select(F.size("entities").alias("n"), F.element_at("entities", -1).alias("last")).first()
+    assert row["n"] == n and text[row["last"]["start"] : row["last"]["end"]] == f"a{n - 1}@example.org"
+    clean = privacy.sanitise(table).first()
+    assert clean["text"] == " ".join(["é [email]"] * n) and (clean["spans"], clean["entities"]) == ("mine", "yours")
+
+
 def test_leaks_survive_edits(spark, docs):
     item = words_of(40, 2000).split()
     edited = item[:12] + ["new"] + item[13:25] + item[26:]

@@ -42,3 +42,14 @@ def row_hash(seed: int) -> Column:
     return F.when(
         F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), F.col("text"))
     ).otherwise(F.xxhash64(F.lit(seed), F.col("doc_id")))
+
+
+def set_aside(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with its own columns of these names out of the way of an operator that adds such columns."""
+    return docs.withColumnsRenamed({name: f"_own_{name}" for name in names})
+
+
+def put_back(docs: DataFrame, original: DataFrame) -> DataFrame:
+    """The columns of ``original`` again, those that were set aside included."""
+    aside = set(docs.columns)
+    return docs.select(*[F.col(f"_own_{c}" if f"_own_{c}" in aside else c).alias(c) for c in original.columns])

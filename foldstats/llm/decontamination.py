@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldstats.llm.common import read_table
+from foldstats.llm.common import put_back, read_table, set_aside
 from foldstats.llm.words import NOT_ALPHANUMERIC, Splitter, Words, with_text_columns
 
 SEED_WORDS = 2
@@ -176,9 +176,10 @@ def item_blocks(items: DataFrame) -> Iterator[pa.Table]:
 
 def drop_leaked(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a copy of an item."""
+    clean = set_aside(docs, "leaks")
     for block in item_blocks(items):
-        docs = with_leaks(docs, block).where(F.size("leaks") == 0).drop("leaks")
-    return docs
+        clean = with_leaks(clean, block).where(F.size("leaks") == 0).drop("leaks")
+    return put_back(clean, docs)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

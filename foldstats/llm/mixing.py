@@ -116,10 +116,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     id share their fate.  All columns of ``docs`` stay as they are.
     """
     plan = plan_mix(save(measure(docs), "mix-sizes"), weights, max_repeats)
+    # One row a source, so no text has to move to meet its source's plan.
     plan = plan.select(F.struct("source", "repeats", "threshold").alias("_mix"))
     copies = F.col("_mix.repeats") + (_point() < F.col("_mix.threshold")).cast("long")
     return (
-        docs.join(plan, docs.source.eqNullSafe(F.col("_mix.source")))
+        docs.join(F.broadcast(plan), docs.source.eqNullSafe(F.col("_mix.source")))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
         .select(*[docs[c] for c in docs.columns])
     )

@@ -26,7 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldstats.llm.common import let, read_table, save
+from foldstats.llm.common import let, put_back, read_table, save, set_aside
 
 # The patterns only ever start where a run of their first characters does and
 # never give back what they have matched, so their time is linear in the text.
@@ -188,13 +188,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     docs = with_entities(docs.drop("entities", "spans"))
     entities = save(docs.select("doc_id", F.explode("entities").alias("e")).select("doc_id", F.lower("e.value").alias("entity")), "privacy-entities")
-    terms = save(disclosing_terms(docs.select("doc_id", "text"), entities), "privacy-found").withColumnRenamed("doc_id", "_of")
-    pattern = F.concat(F.lit("(?iu)(?<!\\p{L})(?:"), F.array_join("terms", "|"), F.lit(")(?!\\p{L})"))
+    terms = save(disclosing_terms(docs.select("doc_id", "text"), entities), "privacy-found").select(F.col("doc_id").alias("_of"), F.col("terms").alias("_terms"))
+    pattern = F.concat(F.lit("(?iu)(?<!\\p{L})(?:"), F.array_join("_terms", "|"), F.lit(")(?!\\p{L})"))
     outside = F.filter(
         _matches(F.col("text"), pattern, "term"),
         lambda t: ~F.exists("entities", lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
-    spans = F.when(F.col("terms").isNull(), F.col("entities")).otherwise(F.sort_array(F.concat("entities", outside)))
-    return docs.join(terms, docs.doc_id == terms["_of"], "left").withColumn("spans", spans).drop("_of", "terms")
+    spans = F.when(F.col("_terms").isNull(), F.col("entities")).otherwise(F.sort_array(F.concat("entities", outside)))
+    return docs.join(terms, docs.doc_id == terms["_of"], "left").withColumn("spans", spans).drop("_of", "_terms")
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -225,9 +225,8 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data replaced in its texts; all other columns stay as they are."""
-    row = docs.select("doc_id", "text", F.struct("*").alias("_row"))
-    found = find_personal_data(row).withColumn("text", redacted(F.col("text"), F.col("spans")))
-    return found.select(*[(F.col("text") if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns])
+    found = find_personal_data(set_aside(docs, "entities", "spans"))
+    return put_back(found.withColumn("text", redacted(F.col("text"), F.col("spans"))), docs)
 
 
 def _listed(spans: Column) -> Column:

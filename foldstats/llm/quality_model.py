@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldstats.llm import linear
-from foldstats.llm.common import read_table
+from foldstats.llm.common import put_back, read_table, set_aside
 from foldstats.llm.words import BLANKS, Splitter, Words, mix, with_text_columns
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
@@ -27,6 +27,7 @@ FEATURE_BITS = 15
 TRAINING_ROWS = 10_000
 SEED = 5
 REJECT_BELOW = 0.2
+STRETCH = 500  # words
 
 
 def _bytes(characters: str) -> np.ndarray:
@@ -44,6 +45,18 @@ def _vote(value: np.ndarray, good_below: float, bad_above: float) -> np.ndarray:
     return np.select([value <= good_below, value >= bad_above], [GOOD, BAD], ABSTAIN)
 
 
+def different_words(words: Words) -> np.ndarray:
+    """How many different words each text has in every ``STRETCH`` of its words, added up.
+
+    The share of different words falls with the length of what is looked at, so
+    texts of all lengths are looked at in stretches of the same length.
+    """
+    place = np.arange(len(words.text)) - words.first[words.text]
+    stretch = np.cumsum(place % STRETCH == 0)
+    _, first = np.unique(words.hashes ^ mix(stretch.astype(np.uint64)), return_index=True)
+    return np.bincount(words.text[first], minlength=len(words.first) - 1)
+
+
 def cast_votes(words: Words) -> np.ndarray:
     """One of BAD, GOOD and ABSTAIN by each labeller (columns) for each text (rows); they object to texts without words."""
     n = np.diff(words.first)
@@ -52,7 +65,6 @@ def cast_votes(words: Words) -> np.ndarray:
     text = words.text
     again = np.zeros(len(text), bool)
     again[1:] = (words.hashes[1:] == words.hashes[:-1]) & (text[1:] == text[:-1])
-    different = np.diff(linear.Rows.of_terms(words.hashes, text, len(n), FEATURE_BITS).starts)
     votes = np.stack([
         _vote(words.count_bytes(SYMBOLS) / size, 0.02, 0.2),
         _vote(words.count_bytes(MARKS) / size, 0.35, 0.8),
@@ -60,8 +72,7 @@ def cast_votes(words: Words) -> np.ndarray:
         _vote(words.count_bytes(DIGITS) / letters, 0.1, 0.3),
         _vote(np.abs(letters / size - 6), 3.0, 6.0),  # word length
         _vote(np.bincount(text[again], minlength=len(n)) / size, 0.05, 0.3),  # words said again at once
-        # Long texts have fewer different words in any case.
-        np.where(n > 2000, ABSTAIN, _vote(1 - different / size, 0.5, 0.7)),
+        _vote(1 - different_words(words) / size, 0.5, 0.7),
     ], axis=1)
     return np.where(n[:, None] > 0, votes, BAD)
 
@@ -141,7 +152,7 @@ def score_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFr
 
 def keep_good(docs: DataFrame, at_least: float = REJECT_BELOW) -> DataFrame:
     """``docs`` without the texts that are clearly bad: of quality under ``at_least``."""
-    return score_quality(docs).where(F.col("quality") >= at_least).select(*[F.col(c) for c in docs.columns])
+    return put_back(score_quality(set_aside(docs, "quality")).where(F.col("quality") >= at_least), docs)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

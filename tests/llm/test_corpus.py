@@ -5,12 +5,14 @@ import os
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from foldstats.llm import (
     decontamination, mixing, near_duplicates, privacy, quality_model, quality_rules, sharding, token_counts,
     token_files, toxicity)
+from foldstats.llm.words import Splitter
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size string, row string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -249,6 +251,23 @@ def test_classifiers_on_held_out_documents(spark):
     assert sum(good) >= 0.98 * len(good) and sum(bad) <= 0.05 * len(bad)
 
 
+def test_filters_keep_columns_of_the_names_they_use(spark):
+    table = spark.createDataFrame([(1, words_of(60), "mine", "yours", "a")], "doc_id long, text string, quality string, leaks string, terms string")
+    items = spark.createDataFrame([(1, words_of(30, 9000))], "item_id long, text string")
+    want = [tuple(r) for r in table.collect()]
+    for result in (quality_model.keep_good(table, 0), decontamination.drop_leaked(table, items), privacy.sanitise(table)):
+        assert result.columns == table.columns and [tuple(r) for r in result.collect()] == want
+
+
+def test_different_words_do_not_depend_on_length():
+    texts = [words_of(400), " ".join([words_of(400)] * 2), "a b c d e " * 4000, words_of(9000), "", None]
+    counts = quality_model.different_words(Splitter()(pa.array(texts, pa.string())))
+    def plain(text):
+        words = WORD.findall(text or "")
+        return sum(len(set(words[k : k + quality_model.STRETCH])) for k in range(0, len(words), quality_model.STRETCH))
+    assert counts.tolist() == [plain(t) for t in texts]
+
+
 def test_empty_tables_and_clashing_columns(spark, docs, empty):
     labels = spark.createDataFrame([], "doc_id long, junk int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldstats import layout
 from foldstats.operators import hits as hit_ops
-from foldstats.operators import architecture, chains, cif, listing, outputs, reports, runs, search, summaries
+from foldstats.operators import architecture, chains, cif, exact_stats, listing, outputs, reports, runs, search, summaries
 from foldstats.session import configure, shared_dir
 from foldstats.sources import tables as t
 
@@ -240,6 +240,11 @@ def dataset_plddt_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Store(spark, tables_dir).plddt_stats()
 
 
+def exact_dataset_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and deviation of each dataset's structure means, without rounding errors on the way."""
+    return exact_stats.exact_dataset_stats(Store(spark, tables_dir).parsed())
+
+
 def top_classes_per_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most frequent labels of each dataset with their share of hits."""
     return summaries.top_classes_per_dataset(Store(spark, tables_dir).class_totals())

@@ -16,6 +16,10 @@ loses nor double-counts a row.
   retracts the older one's counts exactly (integer deltas).
 * :func:`start_hourly_output_arrivals` counts distinct file versions per
   dataset and hour; there is no watermark, so late rows still count.
+* :func:`start_live_confidence_stats` keeps each dataset's confidence mean and
+  spread current, equal to the batch result to the last bit.
+* :func:`start_live_search_outputs` keeps a table of the current version of
+  every hit file.
 """
 
 from __future__ import annotations
@@ -31,14 +35,16 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from foldstats import layout
 from foldstats.functions import paths
+from foldstats.functions.exact import exact_mean, exact_sum, from_text
+from foldstats.operators import exact_stats, listing, outputs
 from foldstats.operators import hits as hit_ops
-from foldstats.operators import listing
 from foldstats.operators.summaries import UNASSIGNED
-from foldstats.sources import sinks
+from foldstats.sources import keyed_tables, sinks
 
 ANNOTATION_SCHEMA = "dataset string, structure_id string, n_hits bigint, mean_plddt double, present boolean"
 CLASS_DELTA_SCHEMA = "dataset string, cath_id string, delta bigint, new_files bigint"
 HOURLY_SCHEMA = "dataset string, hour timestamp, n_files bigint, n_bytes bigint"
+OUTPUT_SCHEMA = "dataset string, structure_id string, path string, modification_time timestamp, length bigint"
 
 
 def _start(frame_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -269,3 +275,98 @@ def start_hourly_output_arrivals(hit_stream: DataFrame, table_dir: str, checkpoi
 def read_hourly_arrivals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current hourly arrival counts."""
     return sinks.current_rows(spark, table_dir, HOURLY_SCHEMA, ["dataset", "hour"])
+
+
+# Confidence statistics per dataset
+
+
+def file_scores(hit_stream: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataFrame:
+    """Per hit-file version: the pLDDT values of its accepted hits (none when rejected)."""
+    parsed = hit_ops.parse_hit_files(hit_stream.select("path", "modification_time", "content"))
+    scores = F.transform("hits", lambda h: h["plddt"])
+    return parsed.select(
+        paths.dataset_of(F.col("path"), root).alias("dataset"),
+        paths.structure_id_of_hit_file(F.col("path")).alias("structure_id"),
+        "path",
+        F.unix_micros("modification_time").alias("mtime"),
+        F.when(F.col("n_bad") == 0, scores).otherwise(F.array().cast("array<double>")).alias("scores"),
+    )
+
+
+def _mean_text(files: dict[str, tuple[int, int, str]]) -> str | None:
+    """Exact mean over a structure's files as text, which keeps nan apart from null."""
+    n = sum(count for _, count, _ in files.values())
+    return repr(exact_mean(exact_sum(from_text(total) for _, _, total in files.values()), n)) if n else None
+
+
+def _update_mean(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep the latest version of a structure's files; emit its mean before and after a change."""
+    files = {p: (t, n, total) for p, t, n, total in zip(*state.get)} if state.exists else {}
+    before = _mean_text(files)
+    for pdf in batches:
+        for path, mtime, scores in zip(pdf["path"], pdf["mtime"], pdf["scores"]):
+            if path not in files or mtime > files[path][0]:
+                files[path] = (int(mtime), len(scores), str(exact_sum(scores.tolist())))
+    after = _mean_text(files)
+    if not state.exists or before != after:
+        yield pd.DataFrame({"dataset": [key[0]], "before": [before], "after": [after]})
+    state.update((list(files), *(list(column) for column in zip(*files.values()))))
+
+
+def mean_changes(hit_stream: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataFrame:
+    """Stream of changed structure means; a structure's first file always gives a row."""
+    return (
+        file_scores(hit_stream, root)
+        .groupBy("dataset", "structure_id")
+        .applyInPandasWithState(
+            _update_mean,
+            "dataset string, before string, after string",
+            "paths array<string>, mtimes array<bigint>, counts array<bigint>, totals array<string>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def _merge_stats(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    keyed_tables.merge_rows(
+        exact_stats.change_moments(batch), table_dir, batch_id, "dataset",
+        exact_stats.merge_moments, exact_stats.STATS_SCHEMA,
+    )
+
+
+def start_live_confidence_stats(hit_stream: DataFrame, table_dir: str, checkpoint: str, root: str = layout.DEFAULT_ROOT, available_now: bool = True) -> StreamingQuery:
+    """Keep one row of confidence statistics per dataset at ``table_dir`` current."""
+    writer = mean_changes(hit_stream, root).writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: _merge_stats(batch, batch_id, table_dir)
+    )
+    return _start(writer, checkpoint, available_now).start()
+
+
+def read_confidence_stats(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current ``dataset, n_structures, mean_plddt, std_plddt``."""
+    return exact_stats.confidence_columns(keyed_tables.read_rows(spark, table_dir, exact_stats.STATS_SCHEMA))
+
+
+# Current version of every hit file
+
+
+def merge_search_outputs(search_files: DataFrame, merge_id: int, table_dir: str, root: str = layout.DEFAULT_ROOT) -> None:
+    """Merge hit-file versions into the table: newer ones replace, late older ones change nothing."""
+    versions = outputs.current_search_outputs(search_files, root)
+    keyed_tables.merge_rows(
+        versions, table_dir, merge_id, "path", lambda rows: outputs.current_search_outputs(rows, root)
+    )
+
+
+def start_live_search_outputs(hit_stream: DataFrame, table_dir: str, checkpoint: str, root: str = layout.DEFAULT_ROOT, available_now: bool = True) -> StreamingQuery:
+    """Keep the current-version table of hit files at ``table_dir`` up to date."""
+    writer = hit_stream.select("path", "modification_time", "length").writeStream.foreachBatch(
+        lambda batch, batch_id: merge_search_outputs(batch, batch_id, table_dir, root)
+    )
+    return _start(writer, checkpoint, available_now).start()
+
+
+def read_search_outputs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current version of every hit file merged so far."""
+    return keyed_tables.read_rows(spark, table_dir, OUTPUT_SCHEMA)

@@ -8,7 +8,8 @@ on subtree by subtree: one row has a first word, and a sorted run of all that
 follows it.  The runs of all tasks are merged by the first words.
 
 A phrase is at most as frequent as any part of it.  So words are counted first,
-then pairs of frequent words, then longer phrases of frequent pairs.  What is
+then pairs of frequent words, then triples of frequent pairs, then longer phrases
+of frequent triples, of which few are left to hand on.  What is
 frequent goes to the tasks as a bit table of fixed size.  If two phrases share a
 bit, one may be counted in vain, but none is missed.
 """
@@ -229,7 +230,7 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[Da
     words = save(count_phrases(texts, 1, 1), "phrases-words")
     totals = save(words.groupBy("lang").agg(F.sum("n").alias("total")), "phrases-totals")
     found = [words.where(F.col("n") >= min_count)]
-    for shortest, upto in ((2, 2), (3, longest)):
+    for shortest, upto in ((2, 2), (3, 3), (4, longest)):
         if shortest <= upto <= longest:
             found.append(save(count_phrases(texts, shortest, upto, found[-1]).where(F.col("n") >= min_count), "phrases-frequent"))
     return reduce(DataFrame.union, found), totals

@@ -4,8 +4,8 @@ Tasks count phrases in a trie of word ids.  Its top is made of nodes, one for
 each first word; below them lie plain hash tables from the rest of a phrase to its
 count.  A table that grows large bursts into a node with a table for each next
 word, so that the trie is deep only where the language is.  A full trie is handed
-on subtree by subtree: one row has a first word, and a sorted run of all that
-follows it.  The runs of all tasks are merged by the first words.
+on whole: its subtrees are dealt into parts by their first word, and one row has the
+sorted run of a part.  The runs of all tasks are merged part by part.
 
 A phrase is at most as frequent as any part of it.  So words are counted first,
 then pairs of frequent words, then triples of frequent pairs, then longer phrases
@@ -42,10 +42,8 @@ BLOCK_BYTES = 1 << 21  # of text looked at together
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))  # end a piece of text
 _ENDS = _BREAKS | np.isin(np.arange(256), list(b" \t"))  # end a word
-# A common first word has many phrases; its subtree is split by a hash of the next word.
-# Words by themselves have no first word before them and are split further.
-SPLIT, SPLIT_WORDS = 16, 256
-RUNS = "lang string, head string, part int, rests string, counts array<bigint>"
+SPLIT = 16  # parts over which the next word spreads the subtree of a common first word
+RUNS = "lang string, part int, phrases binary, counts array<bigint>"
 
 
 class Node(dict):
@@ -100,7 +98,8 @@ class PhraseTrie:
 class Counts:
     """A task's tries, one for each language, and the ids of the words in them."""
 
-    def __init__(self):
+    def __init__(self, parts: int):
+        self.parts = parts
         self.ids: dict[bytes, int] = {}
         self.tries: dict[str, PhraseTrie] = {}
 
@@ -130,22 +129,19 @@ class Counts:
                 yield from self._runs(lang, found, words, hashes).to_batches(max_chunksize=10_000)
 
     def _runs(self, lang: str, found: list[tuple[bytes, int]], words: pa.Array, hashes: np.ndarray) -> pa.Table:
-        """Phrases of one length as sorted runs, one row for each first word and part of its subtree."""
+        """Phrases of one length as sorted runs, one row for each part.  Equal counts stand together, which packs well."""
         phrases, n = zip(*found)
         ids = np.frombuffer(b"".join(phrases), "u4").reshape(len(n), -1)
-        said = [words.take(pa.array(ids[:, k])) for k in range(ids.shape[1])]
-        alone = len(said) == 1
-        head = pa.array([""]).take(pa.array(np.zeros(len(n), int))) if alone else said.pop(0)
-        part = hashes[ids[:, 0 if alone else 1]] % (SPLIT_WORDS if alone else SPLIT)
-        table = pa.table({"head": head, "part": pa.array(part.astype("i4")), "rest": pc.binary_join_element_wise(*said, " "), "n": pa.array(n, pa.int64())})
-        table = table.sort_by([("head", "ascending"), ("part", "ascending"), ("rest", "ascending")]).combine_chunks()
-        code, part = table["head"].combine_chunks().dictionary_encode().indices.to_numpy(), table["part"].to_numpy()
-        starts = np.flatnonzero(np.append(True, (np.diff(code) != 0) | (np.diff(part) != 0)))
+        part = hashes[ids[:, 0]] + (hashes[ids[:, 1]] % SPLIT if ids.shape[1] > 1 else 0)
+        said = pc.binary_join_element_wise(*(words.take(pa.array(column)) for column in ids.T), " ")
+        table = pa.table({"part": pa.array((part % self.parts).astype("i4")), "n": pa.array(n, pa.int64()), "phrase": said})
+        table = table.sort_by([("part", "ascending"), ("n", "ascending"), ("phrase", "ascending")]).combine_chunks()
+        starts = np.flatnonzero(np.diff(table["part"].to_numpy(), prepend=-1))
         bounds = pa.array(np.append(starts, len(n)).astype("i4"))
-        rests, counts = (pa.ListArray.from_arrays(bounds, table[c].combine_chunks()) for c in ("rest", "n"))
-        first = table.take(pa.array(starts))
-        return pa.table({"lang": pa.array([lang] * len(starts)), "head": first["head"], "part": first["part"],
-                         "rests": pc.binary_join(rests, "\n"), "counts": counts})
+        phrases, counts = (pa.ListArray.from_arrays(bounds, table[c].combine_chunks()) for c in ("phrase", "n"))
+        packed = [zlib.compress(run.as_buffer(), 1) for run in pc.binary_join(phrases, "\n").cast(pa.binary())]
+        return pa.table({"lang": pa.array([lang] * len(starts)), "part": table["part"].take(pa.array(starts)),
+                         "phrases": pa.array(packed, pa.binary()), "counts": counts})
 
 
 def _slots(hashes: np.ndarray, lang: np.ndarray) -> np.ndarray:
@@ -179,7 +175,9 @@ def count_phrases(texts: DataFrame, shortest: int, longest: int, frequent: DataF
     only phrases made of these are counted; a few others may be as well.
     """
     part = shortest - 1
-    known = None if frequent is None else texts.sparkSession.sparkContext.broadcast(bit_table(frequent, part))
+    spark = texts.sparkSession
+    known = None if frequent is None else spark.sparkContext.broadcast(bit_table(frequent, part))
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # several for each task that merges them
 
     def may_be(words: Words, lang: np.ndarray) -> np.ndarray:
         """Whether the part that begins at each word is frequent."""
@@ -192,7 +190,7 @@ def count_phrases(texts: DataFrame, shortest: int, longest: int, frequent: DataF
         return found
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, counts = Splitter(_ENDS), Counts()
+        split, counts = Splitter(_ENDS), Counts(parts)
         for batch in batches:
             for block in in_blocks(batch.column("text"), BLOCK_BYTES):
                 rows = batch.slice(block.start, block.stop - block.start)
@@ -216,13 +214,14 @@ def count_phrases(texts: DataFrame, shortest: int, longest: int, frequent: DataF
                             trie.add(phrase, times)
                 if counts.full:
                     yield from counts.handed_on()
-                    counts = Counts()
+                    counts = Counts(parts)
         yield from counts.handed_on()
 
-    runs = texts.mapInArrow(count, RUNS).repartition("lang", "head", "part")
-    merged = runs.select("lang", "head", "part", F.inline_outer(F.arrays_zip(F.split("rests", "\n").alias("rest"), F.col("counts").alias("n")))).toDF(
-        "lang", "head", "part", "rest", "n").groupBy("lang", "head", "part", "rest").agg(F.sum("n").alias("n"))
-    return merged.select("lang", F.when(F.col("head") == "", F.col("rest")).otherwise(F.concat_ws(" ", "head", "rest")).alias("phrase"), "n")
+    unpacked = F.pandas_udf(lambda runs: runs.map(lambda run: zlib.decompress(run).decode()), "string")
+    runs = texts.mapInArrow(count, RUNS).repartition("lang", "part")
+    phrases = F.arrays_zip(F.split(unpacked("phrases"), "\n").alias("phrase"), F.col("counts").alias("n"))
+    merged = runs.select("lang", "part", F.inline_outer(phrases)).toDF("lang", "part", "phrase", "n")
+    return merged.groupBy("lang", "part", "phrase").agg(F.sum("n").alias("n")).drop("part")
 
 
 def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[DataFrame, DataFrame]:

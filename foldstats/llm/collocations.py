@@ -43,7 +43,7 @@ BLOCK_BYTES = 1 << 21  # of text looked at together
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))  # end a piece of text
 _ENDS = _BREAKS | np.isin(np.arange(256), list(b" \t"))  # end a word
 SPLIT = 16  # parts over which the next word spreads the subtree of a common first word
-RUNS = "lang string, part int, phrases binary, counts array<bigint>"
+RUNS = "lang string, part int, phrases string, counts array<bigint>"
 
 
 class Node(dict):
@@ -139,9 +139,8 @@ class Counts:
         starts = np.flatnonzero(np.diff(table["part"].to_numpy(), prepend=-1))
         bounds = pa.array(np.append(starts, len(n)).astype("i4"))
         phrases, counts = (pa.ListArray.from_arrays(bounds, table[c].combine_chunks()) for c in ("phrase", "n"))
-        packed = [zlib.compress(run.as_buffer(), 1) for run in pc.binary_join(phrases, "\n").cast(pa.binary())]
         return pa.table({"lang": pa.array([lang] * len(starts)), "part": table["part"].take(pa.array(starts)),
-                         "phrases": pa.array(packed, pa.binary()), "counts": counts})
+                         "phrases": pc.binary_join(phrases, "\n"), "counts": counts})
 
 
 def _slots(hashes: np.ndarray, lang: np.ndarray) -> np.ndarray:
@@ -217,9 +216,8 @@ def count_phrases(texts: DataFrame, shortest: int, longest: int, frequent: DataF
                     counts = Counts(parts)
         yield from counts.handed_on()
 
-    unpacked = F.pandas_udf(lambda runs: runs.map(lambda run: zlib.decompress(run).decode()), "string")
     runs = texts.mapInArrow(count, RUNS).repartition("lang", "part")
-    phrases = F.arrays_zip(F.split(unpacked("phrases"), "\n").alias("phrase"), F.col("counts").alias("n"))
+    phrases = F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("counts").alias("n"))
     merged = runs.select("lang", "part", F.inline_outer(phrases)).toDF("lang", "part", "phrase", "n")
     return merged.groupBy("lang", "part", "phrase").agg(F.sum("n").alias("n")).drop("part")
 

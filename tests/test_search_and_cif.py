@@ -1,5 +1,7 @@
 """Embedding search, library duplicates and mmCIF conversion."""
 
+import time
+
 import numpy as np
 
 from foldstats.operators import cif, search
@@ -171,3 +173,21 @@ def test_approx_search_in_several_blocks(spark, small_tables):
     for r in rows:
         ranks.setdefault(r.query_id, []).append(r.rank)
     assert all(sorted(v) == [1, 2, 3] for v in ranks.values())
+
+
+def test_ranking_costs_little_more_than_the_scores():
+    random = np.random.default_rng(5)
+    queries, entries = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (random.normal(size=(n, 64)) for n in (2_000, 50_000)))
+    entries[7_000:7_100] = queries[3]  # of equal entries the first ones count
+
+    def seconds(work):
+        begun = time.process_time()
+        work()
+        return time.process_time() - begun
+
+    plain = min(seconds(lambda: queries @ entries.T) for _ in range(3))
+    assert min(seconds(lambda: search._top_k(queries, entries, 3)) for _ in range(3)) < 2.5 * plain
+    picked, scores = search._top_k(queries[:50], entries, 3)
+    exact = queries[:50] @ entries.T
+    assert picked[3].tolist() == [7_000, 7_001, 7_002]
+    assert np.allclose(scores, -np.sort(-exact, axis=1)[:, :3], rtol=0, atol=1e-12)

@@ -191,3 +191,11 @@ def test_ranking_costs_little_more_than_the_scores():
     exact = queries[:50] @ entries.T
     assert picked[3].tolist() == [7_000, 7_001, 7_002]
     assert np.allclose(scores, -np.sort(-exact, axis=1)[:, :3], rtol=0, atol=1e-12)
+
+
+def test_links_between_groups_are_exact_at_the_limit():
+    angle = np.arccos(0.7)
+    some = np.array([[1.0, 0.0]])
+    others = np.array([[np.cos(angle + d), np.sin(angle + d)] for d in (-1e-9, 1e-9, -1e-3, 1e-3)])
+    a, b = search._joining_links(some, others, 0.7)
+    assert sorted(b.tolist()) == [0, 2] and set(a.tolist()) == {0}

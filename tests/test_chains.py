@@ -1,6 +1,9 @@
 """Domains found in rounds along whole chains."""
 
+import time
+
 import numpy as np
+import pyarrow as pa
 
 from foldstats.operators import chains
 from foldstats.plans import jobs
@@ -91,3 +94,19 @@ def test_found_domains_do_not_overlap(spark, tables):
         assert len(residues) == row.n_residues and not residues & seen
         seen |= residues
     assert seen
+
+
+def test_stretches_of_a_long_chain():
+    n, dim = 3_000, 64
+    vectors = np.random.default_rng(1).normal(size=(n, dim)).astype(np.float32)
+    starts = np.arange(n, dtype=np.int32) * 10 + 1
+    chain = pa.table({
+        "dataset": ["d"] * n, "structure_id": ["s"] * n, "place": starts, "first_residue": starts, "last_residue": starts + 9,
+        "embedding": pa.array(list(vectors), pa.list_(pa.float32())), "round": np.zeros(n, np.int32)})
+    begun = time.process_time()
+    found = chains.open_stretches(chain, 600, 0)
+    assert time.process_time() - begun < 3
+    assert found.num_rows == 60 * n - 60 * 59 // 2
+    last = found.slice(found.num_rows - 2, 1).to_pylist()[0]
+    assert (last["first_place"], last["last_place"], last["n_residues"]) == (29_981, 29_991, 20)
+    assert np.allclose(last["embedding"], vectors[-2:].sum(axis=0, dtype=float))

@@ -79,12 +79,15 @@ def confidence_columns(stats: DataFrame) -> DataFrame:
 
 def _structure_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        means = [repr(exact_mean(exact_sum(v), len(v))) if v else None for v in batch.column("scores").to_pylist()]
-        yield pa.RecordBatch.from_pydict({
-            "dataset": batch.column("dataset"),
-            "before": pa.nulls(len(means), pa.string()),
-            "after": pa.array(means, pa.string()),
-        })
+        before, after = (
+            pa.array([repr(exact_mean(exact_sum(v), len(v))) if v else None for v in batch.column(c).to_pylist()], pa.string())
+            for c in ("before", "after"))
+        yield pa.RecordBatch.from_arrays([batch.column("dataset"), before, after], names=["dataset", "before", "after"])
+
+
+def structure_means(scores: DataFrame) -> DataFrame:
+    """Exact means, as text that keeps nan apart from null, of the scores ``before`` and ``after`` a change of each structure."""
+    return scores.select("dataset", "before", "after").mapInArrow(_structure_means, "dataset string, before string, after string")
 
 
 def exact_dataset_stats(parsed: DataFrame) -> DataFrame:
@@ -98,7 +101,6 @@ def exact_dataset_stats(parsed: DataFrame) -> DataFrame:
         parsed.select("dataset", "structure_id", scores.alias("scores"))
         .groupBy("dataset", "structure_id")
         .agg(F.flatten(F.collect_list("scores")).alias("scores"))
-        .select("dataset", "scores")
+        .select("dataset", F.lit(None).cast("array<double>").alias("before"), F.col("scores").alias("after"))
     )
-    means = structures.mapInArrow(_structure_means, "dataset string, before string, after string")
-    return confidence_columns(merge_moments(change_moments(means)))
+    return confidence_columns(merge_moments(change_moments(structure_means(structures))))

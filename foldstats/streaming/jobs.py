@@ -9,10 +9,10 @@ loses nor double-counts a row.
   appends every taken file once to a work queue (Parquet file sink, whose
   commit log makes it exactly-once).
 * :func:`start_incremental_annotation` keeps each structure's mean pLDDT
-  current: state per structure holds the latest version of each of its hit
-  files, and every change of a structure is written to a keyed change table.
+  current: state per structure holds the counts of its hit files' versions, and
+  every change of a structure is written to a keyed change table.
 * :func:`start_stream_class_totals` keeps class totals per dataset: state per
-  hit file remembers the counts of its current version, so a newer version
+  hit file remembers the labels of its versions, so a newer version
   retracts the older one's counts exactly (integer deltas).
 * :func:`start_hourly_output_arrivals` counts distinct file versions per
   dataset and hour; there is no watermark, so late rows still count.
@@ -24,18 +24,12 @@ loses nor double-counts a row.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from foldstats import layout
 from foldstats.functions import paths
-from foldstats.functions.exact import exact_mean, exact_sum, from_text
 from foldstats.operators import exact_stats, listing, outputs
 from foldstats.operators import hits as hit_ops
 from foldstats.operators.summaries import UNASSIGNED
@@ -87,63 +81,33 @@ def file_contributions(hit_stream: DataFrame, root: str = layout.DEFAULT_ROOT) -
     )
 
 
-def _update_structure(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Fold new hit-file versions into one structure's state and emit its result.
+def _latest(versions: str) -> Column:
+    """The latest version of every file in a sorted array of versions."""
+    return F.filter(versions, lambda v, i: F.coalesce(F.get(versions, i + 1)["path"] != v["path"], F.lit(True)))
+
+
+def changed_files(files: DataFrame, keys: list[str], *values: str) -> DataFrame:
+    """Per group of ``keys`` that a micro-batch touches: the current version of its files, ``now`` and ``before`` the batch.
 
-    Arrow turns a NaN coming out of pandas into NULL, so a NaN sum travels
-    as a flag with a 0.0 placeholder, in the state and in the output.
+    A version is a struct of ``path, mtime`` and ``values``.  The state of a group
+    keeps every version with the time of the micro-batch that brought it, which a
+    replayed micro-batch repeats.
     """
-    dataset, structure_id = key
-    current: dict[str, tuple[int, int, float]] = {}
-    if state.exists:
-        names, times, counts, totals, nans = state.get
-        current = {
-            p: (t, n, math.nan if bad else s) for p, t, n, s, bad in zip(names, times, counts, totals, nans)
-        }
-    for pdf in batches:
-        for path, mtime, n, total, nan in zip(pdf["path"], pdf["mtime"], pdf["n"], pdf["total"], pdf["nan"]):
-            if path not in current or mtime > current[path][0]:
-                current[path] = (int(mtime), int(n), math.nan if nan else float(total))
-    names = sorted(current)
-    totals = [current[p][2] for p in names]
-    state.update((
-        names,
-        [current[p][0] for p in names],
-        [current[p][1] for p in names],
-        [0.0 if math.isnan(v) else v for v in totals],
-        [math.isnan(v) for v in totals],
-    ))
-    n_hits = sum(current[p][1] for p in names)
-    total = sum(totals)
-    yield pd.DataFrame({
-        "dataset": [dataset],
-        "structure_id": [structure_id],
-        "n_hits": [n_hits],
-        "total": [0.0 if math.isnan(total) else total],
-        "nan": [math.isnan(total)],
-    })
+    version = F.struct("path", "mtime", "arrived", *values)
+    groups = files.withColumn("arrived", F.current_timestamp()).groupBy(*keys).agg(F.collect_set(version).alias("versions"))
+    groups = groups.select(*keys, F.array_sort("versions").alias("versions"), F.current_timestamp().alias("batch"))
+    groups = groups.withColumn("earlier", F.filter("versions", lambda v: v["arrived"] != F.col("batch")))
+    return groups.select(*keys, _latest("versions").alias("now"), _latest("earlier").alias("before"))
 
 
 def annotation_changes(hit_stream: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataFrame:
     """Stream of per-structure results, one row each time a structure changes."""
-    contributions = file_contributions(hit_stream, root)
-    contributions = contributions.select(
-        "dataset", "structure_id", "path", "mtime", "n",
-        F.when(F.isnan("total"), 0.0).otherwise(F.col("total")).alias("total"),
-        F.isnan("total").alias("nan"),
-    )
-    updates = contributions.groupBy("dataset", "structure_id").applyInPandasWithState(
-        _update_structure,
-        "dataset string, structure_id string, n_hits bigint, total double, nan boolean",
-        "paths array<string>, mtimes array<bigint>, counts array<bigint>, totals array<double>, nans array<boolean>",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    mean = F.when(F.col("n_hits") == 0, F.lit(None).cast("double")).when(
-        F.col("nan"), F.lit(float("nan"))
-    ).otherwise(F.col("total") / F.col("n_hits"))
-    return updates.select(
-        "dataset", "structure_id", "n_hits", mean.alias("mean_plddt"), (F.col("n_hits") > 0).alias("present")
+    n_hits = F.aggregate("now", F.lit(0).cast("bigint"), lambda acc, f: acc + f["n"])
+    total = F.aggregate("now", F.lit(0.0), lambda acc, f: acc + f["total"])
+    structures = changed_files(file_contributions(hit_stream, root), ["dataset", "structure_id"], "n", "total")
+    return structures.select("dataset", "structure_id", n_hits.alias("n_hits"), total.alias("total")).select(
+        "dataset", "structure_id", "n_hits",
+        F.when(F.col("n_hits") > 0, F.col("total") / F.col("n_hits")).alias("mean_plddt"), (F.col("n_hits") > 0).alias("present"),
     )
 
 
@@ -176,51 +140,25 @@ def file_labels(hit_stream: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataF
     )
 
 
-def _update_file(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Replace a hit file's counted version when a newer one arrives; emit count deltas."""
-    (path,) = key
-    seen = state.exists
-    old_time, dataset, old_labels = (state.get[0], state.get[1], list(state.get[2])) if seen else (None, None, [])
-    best = None
-    for pdf in batches:
-        for ds, mtime, labels in zip(pdf["dataset"], pdf["mtime"], pdf["labels"]):
-            if (best is None or mtime > best[1]) and (old_time is None or mtime > old_time):
-                best = (ds, int(mtime), list(labels))
-    if best is None:
-        return
-    new_dataset, new_time, new_labels = best
-    deltas: dict[tuple[str, str], int] = {}
-    for label in old_labels:
-        deltas[(dataset, label)] = deltas.get((dataset, label), 0) - 1
-    for label in new_labels:
-        deltas[(new_dataset, label)] = deltas.get((new_dataset, label), 0) + 1
-    rows = [(d, c, v, 0) for (d, c), v in deltas.items() if v != 0]
-    if not seen:
-        rows.append((new_dataset, None, 0, 1))
-    state.update((new_time, new_dataset, new_labels))
-    if rows:
-        yield pd.DataFrame(rows, columns=["dataset", "cath_id", "delta", "new_files"])
+def class_total_deltas(hit_stream: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataFrame:
+    """Stream of class-count deltas: a newer file version retracts its predecessor.
 
+    A file's first version also gives a row without a class, which counts the file.
+    """
+    def counted(versions: str, delta: int) -> Column:
+        labels = F.flatten(F.transform(versions, lambda f: f["labels"]))
+        return F.transform(labels, lambda label: F.struct(label.alias("cath_id"), F.lit(delta).cast("bigint").alias("delta"), F.lit(0).cast("bigint").alias("new_files")))
 
-def class_total_deltas(hit_stream: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataFrame:
-    """Stream of class-count deltas: a newer file version retracts its predecessor."""
-    return (
-        file_labels(hit_stream, root)
-        .groupBy("path")
-        .applyInPandasWithState(
-            _update_file,
-            CLASS_DELTA_SCHEMA,
-            "mtime bigint, dataset string, labels array<string>",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
+    new_file = F.struct(F.lit(None).cast("string").alias("cath_id"), F.lit(0).cast("bigint").alias("delta"), F.lit(1).cast("bigint").alias("new_files"))
+    first = F.filter(F.array(new_file), lambda _: F.size("before") == 0)
+    files = changed_files(file_labels(hit_stream, root), ["dataset", "path"], "labels")
+    return files.select("dataset", F.inline(F.concat(counted("before", -1), counted("now", 1), first)))
 
 
 def _store_deltas(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     summed = batch.groupBy("dataset", "cath_id").agg(
         F.sum("delta").alias("delta"), F.sum("new_files").alias("new_files")
-    )
+    ).where("delta != 0 OR new_files != 0")
     sinks.append_changes(summed, batch_id, table_dir)
 
 
@@ -293,39 +231,11 @@ def file_scores(hit_stream: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataF
     )
 
 
-def _mean_text(files: dict[str, tuple[int, int, str]]) -> str | None:
-    """Exact mean over a structure's files as text, which keeps nan apart from null."""
-    n = sum(count for _, count, _ in files.values())
-    return repr(exact_mean(exact_sum(from_text(total) for _, _, total in files.values()), n)) if n else None
-
-
-def _update_mean(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the latest version of a structure's files; emit its mean before and after a change."""
-    files = {p: (t, n, total) for p, t, n, total in zip(*state.get)} if state.exists else {}
-    before = _mean_text(files)
-    for pdf in batches:
-        for path, mtime, scores in zip(pdf["path"], pdf["mtime"], pdf["scores"]):
-            if path not in files or mtime > files[path][0]:
-                files[path] = (int(mtime), len(scores), str(exact_sum(scores.tolist())))
-    after = _mean_text(files)
-    if not state.exists or before != after:
-        yield pd.DataFrame({"dataset": [key[0]], "before": [before], "after": [after]})
-    state.update((list(files), *(list(column) for column in zip(*files.values()))))
-
-
 def mean_changes(hit_stream: DataFrame, root: str = layout.DEFAULT_ROOT) -> DataFrame:
-    """Stream of changed structure means; a structure's first file always gives a row."""
-    return (
-        file_scores(hit_stream, root)
-        .groupBy("dataset", "structure_id")
-        .applyInPandasWithState(
-            _update_mean,
-            "dataset string, before string, after string",
-            "paths array<string>, mtimes array<bigint>, counts array<bigint>, totals array<string>",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
+    """Stream of structure means ``before`` and ``after`` a change, as text; a structure's first file always gives a row."""
+    structures = changed_files(file_scores(hit_stream, root), ["dataset", "structure_id"], "scores")
+    before, after = (F.flatten(F.transform(versions, lambda f: f["scores"])) for versions in ("before", "now"))
+    return exact_stats.structure_means(structures.select("dataset", before.alias("before"), after.alias("after")))
 
 
 def _merge_stats(batch: DataFrame, batch_id: int, table_dir: str) -> None:

@@ -104,6 +104,31 @@ def test_live_stats_follow_rewrites_late_versions_and_restarts(spark, tmp_path):
         assert str(tuple(row)[1:]) == str(want or (2, statistics.mean(settled), statistics.stdev(settled)))
 
 
+def test_structure_and_class_tables_follow_rewrites_and_late_versions(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    starts = {"means": streaming.start_incremental_annotation, "classes": streaming.start_stream_class_totals}
+    steps = [
+        ([("a", 1, [10.0]), ("a", 2, [20.0, 40.0]), ("b", 1, [50.0])], {"a": 30.0, "b": 50.0}, 3),
+        ([("a", 1, [10.0]), ("b", 2, ["nan"]), ("b", 3, [60.0, 70.0])], {"a": 30.0, "b": 65.0}, 4),
+        ([("b", 2, [1.0] * 5), ("a", 3, [])], {"b": 65.0}, 2),
+    ]
+    for versions, means, n_hits in steps:
+        spark.createDataFrame([_version(*v) for v in versions], HIT_FILES).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(HIT_FILES).parquet(landing)
+        for name, start in starts.items():
+            start(stream, str(tmp_path / name), str(tmp_path / f"{name}-checkpoint")).awaitTermination()
+        found = streaming.read_annotation(spark, str(tmp_path / "means")).collect()
+        assert {r.structure_id: r.mean_plddt for r in found} == means
+        totals = streaming.read_class_totals(spark, str(tmp_path / "classes")).collect()
+        assert {r.cath_id: r.hit_count for r in totals} == {"1.10.8.10": n_hits, "UNASSIGNED": 0}
+
+
+@pytest.mark.parametrize("changes", [streaming.annotation_changes, streaming.class_total_deltas, streaming.mean_changes])
+def test_streams_call_no_python_for_single_structures(spark, tmp_path, changes):
+    plan = changes(spark.readStream.schema(HIT_FILES).parquet(str(tmp_path)))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "FlatMapGroups" not in plan
+
+
 def test_current_version_table(spark, tmp_path):
     table = str(tmp_path / "table")
     versions = [(name, day, [day]) for name in "abcdefgh" for day in (1, 2, 3)]

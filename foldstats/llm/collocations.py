@@ -16,6 +16,7 @@ bit, one may be counted in vain, but none is missed.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -39,6 +40,7 @@ BURST = 2_000  # phrases in a table
 ENTRIES = 300_000  # phrases in a task's tries before they are handed on
 ID = 4  # bytes of a word id
 BLOCK_BYTES = 1 << 21  # of text looked at together
+PART_BYTES = 1 << 22  # of text for each part of the phrases, so that tasks with little text hand on few rows
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))  # end a piece of text
 _ENDS = _BREAKS | np.isin(np.arange(256), list(b" \t"))  # end a word
@@ -167,8 +169,14 @@ def bit_table(frequent: DataFrame, n_words: int) -> np.ndarray:
     return table
 
 
-def count_phrases(texts: DataFrame, shortest: int, longest: int, frequent: DataFrame | None = None) -> DataFrame:
-    """``lang, phrase, n`` of all phrases of ``shortest`` to ``longest`` words in ``lang, text``.
+def parts_for(texts: DataFrame) -> int:
+    """Into how many parts the phrases of ``texts`` are dealt: as many as their size fills, up to several for each task that merges them."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(1, min(math.ceil(size / PART_BYTES), 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def count_phrases(texts: DataFrame, shortest: int, longest: int, parts: int, frequent: DataFrame | None = None) -> DataFrame:
+    """``lang, phrase, n`` of all phrases of ``shortest`` to ``longest`` words in ``lang, text``, merged in ``parts`` parts.
 
     With ``frequent``, the frequent phrases of one word less than ``shortest``,
     only phrases made of these are counted; a few others may be as well.
@@ -176,7 +184,6 @@ def count_phrases(texts: DataFrame, shortest: int, longest: int, frequent: DataF
     part = shortest - 1
     spark = texts.sparkSession
     known = None if frequent is None else spark.sparkContext.broadcast(bit_table(frequent, part))
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # several for each task that merges them
 
     def may_be(words: Words, lang: np.ndarray) -> np.ndarray:
         """Whether the part that begins at each word is frequent."""
@@ -224,12 +231,13 @@ def count_phrases(texts: DataFrame, shortest: int, longest: int, frequent: DataF
 
 def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, n`` of all frequent phrases, and ``lang, total``: how many words each language has."""
-    words = save(count_phrases(texts, 1, 1), "phrases-words")
+    parts = parts_for(texts)
+    words = save(count_phrases(texts, 1, 1, parts), "phrases-words")
     totals = save(words.groupBy("lang").agg(F.sum("n").alias("total")), "phrases-totals")
     found = [words.where(F.col("n") >= min_count)]
     for shortest, upto in ((2, 2), (3, 3), (4, longest)):
         if shortest <= upto <= longest:
-            found.append(save(count_phrases(texts, shortest, upto, found[-1]).where(F.col("n") >= min_count), "phrases-frequent"))
+            found.append(save(count_phrases(texts, shortest, upto, parts, found[-1]).where(F.col("n") >= min_count), "phrases-frequent"))
     return reduce(DataFrame.union, found), totals
 
 

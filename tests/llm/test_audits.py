@@ -149,3 +149,10 @@ def test_collocations_with_small_tables(spark, monkeypatch):
     docs = spark.createDataFrame(ROWS, COLUMNS).repartition(3)
     found = sorted(tuple(r) for r in collocations.find_collocations(docs, longest=4, min_count=20, top=30).collect())
     assert found == sorted(brute_collocations([r.asDict() for r in docs.collect()], 4, 20, 30))
+
+
+def test_phrases_of_small_tables_are_dealt_into_few_parts(spark, monkeypatch):
+    texts = spark.createDataFrame([("en", "one two three")] * 10, "lang string, text string")
+    assert collocations.parts_for(texts) == 1
+    monkeypatch.setattr(collocations, "PART_BYTES", 1)
+    assert collocations.parts_for(texts) == min(130, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))

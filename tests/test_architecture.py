@@ -96,3 +96,11 @@ def test_tool_arguments_and_timeout(spark, tmp_path):
 
     time.sleep(3)
     assert not left.exists()
+
+
+def test_scratch_folders_are_made_only_for_tools_that_use_them(spark, tmp_path):
+    structures = spark.createDataFrame([("human", "a", "/none/a.pdb")], "dataset string, structure_id string, path string")
+    assert tools.run_tool(structures, ["echo", "{input}"], str(tmp_path)).collect()[0]["exit_code"] == 0
+    assert not (tmp_path / "tmp").exists()
+    assert tools.run_tool(structures, ["test", "-d", "{tmp}"], str(tmp_path)).collect()[0]["exit_code"] == 0
+    assert not list((tmp_path / "tmp").iterdir())

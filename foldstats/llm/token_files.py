@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,19 @@ ORC_OPTIONS = {
 FILE_SCHEMA = "doc_id long, part int, n_tokens int, ids array<int>"
 
 
+def texts_of(values: list[bytes], said: np.ndarray, first: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each with ``end_id`` after it, and where each text begins, put together from their pieces' ids."""
+    pool = np.frombuffer(b"".join([*values, array("i", [end_id]).tobytes()]), "i4")
+    lengths = np.fromiter(map(len, values), "i4", len(values)) // 4
+    starts = np.cumsum(lengths, dtype="i4") - lengths
+    # The end of a text is one more piece, the last one of the pool.
+    said = np.insert(said, first[1:], len(values))
+    lengths, starts = np.append(lengths, np.int32(1))[said], np.append(starts, np.int32(len(pool) - 1))[said]
+    upto = np.concatenate([[0], np.cumsum(lengths)])
+    at = np.repeat(starts - upto[:-1].astype("i4"), lengths) + np.arange(upto[-1], dtype="i4")
+    return pool[at], upto[first + np.arange(len(first))].astype("i4")
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Encode every text of ``docs`` and write its ids, with ``end_id`` after them, to ORC files.
 
@@ -45,19 +59,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     tokenizer = docs.sparkSession.sparkContext.broadcast(shared_tokenizer(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = remembered_pieces(tokenizer.value, lambda ids: np.array(ids, "<i4").tobytes())
-        end = np.array([end_id], "<i4").tobytes()
+        pieces = remembered_pieces(tokenizer.value, lambda ids: array("i", ids).tobytes())
         for batch in batches:
             for part in in_blocks(batch.column("text"), BLOCK_BYTES):
                 rows = batch.slice(part.start, part.stop - part.start)
                 values, said, first = pieces.of(rows.column("text"))
-                encoded = list(map(values.__getitem__, said.tolist()))
-                texts = [b"".join(encoded[a:b]) + end for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
-                lengths = np.array([len(t) // 4 for t in texts], "i4")
-                ids = pa.array(np.frombuffer(b"".join(texts), "<i4"))
-                offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype("i4"))
+                ids, offsets = texts_of(values, said, first, end_id)
+                lengths = np.diff(offsets)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("part"), pa.array(lengths), pa.ListArray.from_arrays(offsets, ids)],
+                    [rows.column("doc_id"), rows.column("part"), pa.array(lengths), ids],
                     names=["doc_id", "part", "n_tokens", "ids"])
 
     ordered = (

@@ -23,10 +23,10 @@ _BLANKS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u20
 # What may follow an apostrophe that begins a piece, and ends the piece then.
 _CONTRACTIONS = ["s", "t", "m", "d", "re", "ve", "ll"]
 OTHER, LETTER, NUMBER, BLANK, UNSURE = range(5)
-# Different pieces a process remembers before it starts afresh, and the longest of them.
-REMEMBERED = 800_000
+# Different pieces a process remembers before it forgets those not met lately, and the longest of them.
+REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 100
-BLOCK_BYTES = 1 << 21  # of text cut at once
+BLOCK_BYTES = 1 << 22  # of text cut at once
 
 
 def character_kinds() -> np.ndarray:
@@ -72,17 +72,18 @@ def cut(texts: pa.Array, kinds: np.ndarray, whole: np.ndarray) -> tuple[pa.Dicti
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     at = np.flatnonzero(data & 0xC0 != 0x80)  # the first byte of every character
-    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    ahead = np.frombuffer((data.tobytes() + bytes(4)).decode().encode("utf-32-le"), "<u4")  # room for looking ahead
+    points = ahead[:-4]
     first = np.searchsorted(at, offsets - offsets[0])  # the first character of every text
     kind = kinds[points]
-    begins = np.zeros(len(points) + 4, bool)  # room for looking ahead
+    begins = np.zeros(len(ahead), bool)
     begins[first] = True
     of_text = begins.copy()
-    blank = np.concatenate([kind == BLANK, np.zeros(4, bool)])
-    ahead = np.concatenate([points, np.zeros(4, points.dtype)])
+    blank = np.zeros(len(ahead), bool)
+    blank[: len(kind)] = kind == BLANK
     # A new kind begins a piece, and so does the last of several blanks before
     # something else; but what follows a space belongs to it.
-    begins[1 : len(kind)] |= (kind[1:] != kind[:-1]) & ((ahead[: len(kind) - 1] != 0x20) | of_text[1 : len(kind)])
+    begins[1 : len(kind)] |= (kind[1:] != kind[:-1]) & ((points[:-1] != 0x20) | of_text[1 : len(kind)])
     begins[: len(kind)] |= blank[: len(kind)] & ~blank[1 : len(kind) + 1] & ~of_text[1 : len(kind) + 1]
     apostrophes = np.flatnonzero(begins[: len(kind)] & (points == 0x27))
     for ending in _CONTRACTIONS:
@@ -90,7 +91,7 @@ def cut(texts: pa.Array, kinds: np.ndarray, whole: np.ndarray) -> tuple[pa.Dicti
         found = apostrophes[reduce(np.logical_and, fits)]
         begins[found + 1] = False
         begins[found + 1 + len(ending)] = True
-    whole = whole | (np.diff(np.concatenate([[0], np.cumsum(kind == UNSURE)])[first]) > 0)
+    whole = whole | (np.diff(np.searchsorted(np.flatnonzero(kind == UNSURE), first)) > 0)
     if whole.any():
         begins[: len(kind)] &= ~np.repeat(whole, np.diff(first)) | of_text[: len(kind)]
     starts = np.flatnonzero(begins[: len(kind)])
@@ -100,11 +101,15 @@ def cut(texts: pa.Array, kinds: np.ndarray, whole: np.ndarray) -> tuple[pa.Dicti
 
 
 class Pieces:
-    """What each piece of text encodes to, ``value(ids)``; pieces not yet known are merged by the tokenizer."""
+    """What each piece of text encodes to, ``value(ids)``; pieces not yet known are merged by the tokenizer.
+
+    When half of what may be remembered is new, the half before it is forgotten,
+    except for the pieces that were met again.
+    """
 
     def __init__(self, tokenizer_text: str, kinds: np.ndarray, value, known=()):
         self.tokenizer, self.special = load(tokenizer_text)
-        self.kinds, self.value, self.known, self.values = kinds, value, known, dict(known)
+        self.kinds, self.value, self.known, self.values, self.older = kinds, value, known, dict(known), {}
 
     def of(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
         """The values of the different pieces of ``texts``, which of them make up the texts, and where each text begins.
@@ -115,12 +120,18 @@ class Pieces:
         special = pc.match_substring_regex(pc.fill_null(texts, ""), "|".join(map(re.escape, self.special)) or "$^")
         pieces, first = cut(texts, self.kinds, special.to_numpy(zero_copy_only=False))
         strings = pieces.dictionary.to_pylist()
-        if len(self.values) > REMEMBERED:
-            self.values = dict(self.known)
-        new = [s for s in strings if s not in self.values]
-        found = dict(zip(new, (self.value(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        values = [found[s] if s in found else self.values[s] for s in strings]
-        self.values.update((s, v) for s, v in found.items() if len(s) <= LONGEST_REMEMBERED)
+        if len(self.values) > len(self.known) + REMEMBERED // 2:
+            self.values, self.older = dict(self.known), self.values
+        values = list(map(self.values.get, strings))
+        missing = [i for i, v in enumerate(values) if v is None]
+        asked = [strings[i] for i in missing]
+        found = list(map(self.older.get, asked))
+        new = [s for s, v in zip(asked, found) if v is None]
+        merged = iter([self.value(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+        found = [next(merged) if v is None else v for v in found]
+        for i, v in zip(missing, found):
+            values[i] = v
+        self.values.update({s: v for s, v in zip(asked, found) if len(s) <= LONGEST_REMEMBERED})
         return values, pieces.indices.to_numpy(), first
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from foldstats.llm import (
     decontamination, mixing, near_duplicates, privacy, quality_model, quality_rules, sharding, token_counts,
-    token_files, toxicity)
+    token_files, tokens, toxicity)
 from foldstats.llm.words import Splitter
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size string, row string"
@@ -217,6 +217,18 @@ def test_small_source_is_judged_by_its_own_form(spark):
     assert [r["doc_id"] for r in dropped] == [3000]
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
+def test_pieces_that_are_met_again_are_not_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 6)
+    merged = []
+    pieces = tokens.remembered_pieces(tokens.shared_tokenizer(TOKENIZER), lambda ids: merged.append(tuple(ids)) or tuple(ids))
+    often = tuple(pieces.tokenizer.encode("often").ids)
+    for k in range(10):
+        values, said, first = pieces.of(pa.array(["often", f" {'x' * (k + 1)} {'y' * (k + 1)}"]))
+        assert values[said[first[0]]] == often
+    assert merged.count(often) == 1
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
 def test_tokens_match_the_tokenizer(spark, docs, tmp_path):
     from tokenizers import Tokenizer

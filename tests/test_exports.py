@@ -94,3 +94,10 @@ def test_embedding_exports(spark, small_tables):
     exports.export_embedding_search(spark, small_tables, out)
     assert spark.read.parquet(f"{out}/nearest_library").count() == jobs.search_library(spark, small_tables).count()
     assert spark.read.parquet(f"{out}/invalid_query_embeddings").count() == jobs.invalid_query_embeddings(spark, small_tables).count()
+
+
+def test_many_small_reports_are_written_by_all_cores(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(sinks, "write_text_files", lambda df, *_: written.append(df.rdd.getNumPartitions()))
+    sinks.write_reports(spark.range(100).selectExpr("concat('/r/', id) AS report_path", "'' AS text").coalesce(1))
+    assert written == [spark.sparkContext.defaultParallelism]

@@ -41,10 +41,22 @@ HOURLY_SCHEMA = "dataset string, hour timestamp, n_files bigint, n_bytes bigint"
 OUTPUT_SCHEMA = "dataset string, structure_id string, path string, modification_time timestamp, length bigint"
 
 
-def _start(frame_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(stream: DataFrame, frame_writer, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+    """Start a query on ``stream`` that keeps its state in no more parts than the cluster has cores.
+
+    Each part's store is opened and committed in every micro-batch, however
+    little changes in it, so the many parts that suit large joins would take most
+    of a stream's time.  The first start fixes their number for the checkpoint.
+    """
     writer = frame_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer
+    spark, parts = stream.sparkSession, "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(parts)
+    spark.conf.set(parts, str(min(int(usual), spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start(path)  # the query keeps a copy of the settings
+    finally:
+        spark.conf.set(parts, usual)
 
 
 # Intake
@@ -58,7 +70,7 @@ def taken_stream(listing_stream: DataFrame, root: str = layout.DEFAULT_ROOT) ->
 def start_structure_intake(listing_stream: DataFrame, queue_dir: str, checkpoint: str, root: str = layout.DEFAULT_ROOT, available_now: bool = True) -> StreamingQuery:
     """Append every taken structure file once to the search work queue at ``queue_dir``."""
     writer = taken_stream(listing_stream, root).writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint, available_now).start(queue_dir)
+    return _start(listing_stream, writer, checkpoint, available_now, queue_dir)
 
 
 # Per-structure annotation
@@ -116,7 +128,7 @@ def start_incremental_annotation(hit_stream: DataFrame, table_dir: str, checkpoi
     writer = annotation_changes(hit_stream, root).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: sinks.append_changes(batch, batch_id, table_dir)
     )
-    return _start(writer, checkpoint, available_now).start()
+    return _start(hit_stream, writer, checkpoint, available_now)
 
 
 def read_annotation(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -167,7 +179,7 @@ def start_stream_class_totals(hit_stream: DataFrame, table_dir: str, checkpoint:
     writer = class_total_deltas(hit_stream, root).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: _store_deltas(batch, batch_id, table_dir)
     )
-    return _start(writer, checkpoint, available_now).start()
+    return _start(hit_stream, writer, checkpoint, available_now)
 
 
 def read_class_totals(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -207,7 +219,7 @@ def start_hourly_output_arrivals(hit_stream: DataFrame, table_dir: str, checkpoi
     writer = hourly_arrivals(hit_stream, root).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: sinks.append_changes(batch, batch_id, table_dir)
     )
-    return _start(writer, checkpoint, available_now).start()
+    return _start(hit_stream, writer, checkpoint, available_now)
 
 
 def read_hourly_arrivals(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -250,7 +262,7 @@ def start_live_confidence_stats(hit_stream: DataFrame, table_dir: str, checkpoin
     writer = mean_changes(hit_stream, root).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: _merge_stats(batch, batch_id, table_dir)
     )
-    return _start(writer, checkpoint, available_now).start()
+    return _start(hit_stream, writer, checkpoint, available_now)
 
 
 def read_confidence_stats(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -274,7 +286,7 @@ def start_live_search_outputs(hit_stream: DataFrame, table_dir: str, checkpoint:
     writer = hit_stream.select("path", "modification_time", "length").writeStream.foreachBatch(
         lambda batch, batch_id: merge_search_outputs(batch, batch_id, table_dir, root)
     )
-    return _start(writer, checkpoint, available_now).start()
+    return _start(hit_stream, writer, checkpoint, available_now)
 
 
 def read_search_outputs(spark: SparkSession, table_dir: str) -> DataFrame:
